@@ -271,6 +271,11 @@ def catalog_routes(waypoints: DataFrame) -> Column:
     return arr.scalar()
 
 
+def _with_catalog(df: DataFrame, catalog: Column) -> DataFrame:
+    """Bind the catalogue array to ``_cat``; lambdas may not hold a subquery themselves."""
+    return df.withColumn("_cat", catalog)
+
+
 def nearest_in_points(pts: Column, lon: Column, lat: Column) -> Column:
     """Least planar distance from (lon, lat) to an array of ``struct(x, y)``."""
     return F.array_min(F.transform(pts, lambda p: planar_distance(lon, lat, p["x"], p["y"])))
@@ -278,20 +283,20 @@ def nearest_in_points(pts: Column, lon: Column, lat: Column) -> Column:
 
 def distance_matrix(fixes: DataFrame, waypoints: DataFrame) -> DataFrame:
     """Every (fix, located waypoint) pair with its distance; no pair is dropped."""
-    cat = catalog_points(waypoints)
     def dist(w: Column) -> Column:
         return F.struct(w["route_name"].alias("route_name"), w["waypoint_id"].alias("waypoint_id"),
                         planar_distance(F.col("lon"), F.col("lat"), w["x"], w["y"]).alias("distance"))
-    return fixes.select(*fixes.columns, F.inline(F.transform(cat, dist)))
+    return (_with_catalog(fixes, catalog_points(waypoints))
+            .select(*fixes.columns, F.inline(F.transform(F.col("_cat"), dist))))
 
 
 def route_distances(fixes: DataFrame, waypoints: DataFrame) -> DataFrame:
     """Distance from every fix row to every route: the least over its waypoints."""
-    routes = catalog_routes(waypoints)
     def per_route(r: Column) -> Column:
         return F.struct(r["route_name"].alias("route_name"),
                         nearest_in_points(r["pts"], F.col("lon"), F.col("lat")).alias("distance"))
-    return fixes.select(*fixes.columns, F.inline(F.transform(routes, per_route)))
+    return (_with_catalog(fixes, catalog_routes(waypoints))
+            .select(*fixes.columns, F.inline(F.transform(F.col("_cat"), per_route))))
 
 
 def _nearest_over_routes(routes: Column) -> Column:
@@ -303,8 +308,8 @@ def _nearest_over_routes(routes: Column) -> Column:
 
 def nearest_route_exhaustive(fixes: DataFrame, waypoints: DataFrame) -> DataFrame:
     """The closest route to every fix row, comparing each fix with every waypoint."""
-    best = _nearest_over_routes(catalog_routes(waypoints))
-    return (fixes.withColumn("_best", best)
+    best = _nearest_over_routes(F.col("_cat"))
+    return (_with_catalog(fixes, catalog_routes(waypoints)).withColumn("_best", best)
                  .select(*fixes.columns, F.col("_best.route_name").alias("route_name"),
                          F.col("_best.distance").alias("distance")))
 
@@ -325,9 +330,9 @@ def nearest_route(fixes: DataFrame, waypoints: DataFrame,
     near = F.array_min(F.transform(
         _within(_scored(F.col("cands"), keep_cell=False), search),
         lambda p: F.struct(p["distance"].alias("distance"), p["route_name"].alias("route_name"))))
-    far = _nearest_over_routes(catalog_routes(wp))
+    far = _nearest_over_routes(F.col("_cat"))
     best = F.coalesce(near, far)
-    return (joined.withColumn("_best", best)
+    return (_with_catalog(joined, catalog_routes(wp)).withColumn("_best", best)
                   .select(*fixes.columns, F.col("_best.route_name").alias("route_name"),
                           F.col("_best.distance").alias("distance")))
 

@@ -145,3 +145,75 @@ near AS (
 SELECT mmsi, route_name, votes, CAST(total_votes AS BIGINT) AS total_votes, routes,
        votes / total_votes AS share
 FROM ranked WHERE rn = 1"""
+
+_NEAR = with_ctes(FIXES_CTE, WAYPOINTS_CTE) + """,
+near AS (
+  SELECT * FROM (
+    SELECT fid, mmsi, date_time_utc, route_name,
+           row_number() OVER (PARTITION BY fid ORDER BY d, route_name, waypoint_id) AS rn
+    FROM (SELECT fid, mmsi, date_time_utc, route_name, waypoint_id,
+                 sqrt((lon - longitude) * (lon - longitude) + (lat - latitude) * (lat - latitude)) AS d
+          FROM fixes, wp) p
+    WHERE d <= 1e-1) t
+  WHERE rn = 1
+), votes AS (
+  SELECT mmsi, route_name, count(*) AS votes FROM near GROUP BY mmsi, route_name
+), followed AS (
+  SELECT mmsi, route_name, votes FROM (
+    SELECT *, row_number() OVER (PARTITION BY mmsi ORDER BY votes DESC, route_name) AS rn
+    FROM votes) t
+  WHERE rn = 1
+)"""
+
+# Reference SQL: route followed per vessel and UTC day.
+VESSEL_ROUTE_DAILY_SQL = _NEAR + """,
+daily AS (
+  SELECT mmsi, CAST(date_time_utc AS DATE) AS day, route_name, count(*) AS votes
+  FROM near GROUP BY mmsi, day, route_name
+)
+SELECT mmsi, day, route_name, votes FROM (
+  SELECT *, row_number() OVER (PARTITION BY mmsi, day ORDER BY votes DESC, route_name) AS rn
+  FROM daily) t
+WHERE rn = 1"""
+
+# Reference SQL: route followed per ship registry number.
+VESSEL_ROUTE_BY_IMO_SQL = with_ctes(WAYPOINTS_CTE) + """,
+f AS (
+  SELECT row_number() OVER () AS fid, imo_nr AS imo, lon, lat FROM ais_reports
+  WHERE imo_nr IS NOT NULL AND date_time_utc IS NOT NULL AND true_heading IS NOT NULL
+    AND lon IS NOT NULL AND NOT isnan(lon) AND lat IS NOT NULL AND NOT isnan(lat)
+), near AS (
+  SELECT * FROM (
+    SELECT fid, imo, route_name,
+           row_number() OVER (PARTITION BY fid ORDER BY d, route_name, waypoint_id) AS rn
+    FROM (SELECT fid, imo, route_name, waypoint_id,
+                 sqrt((lon - longitude) * (lon - longitude) + (lat - latitude) * (lat - latitude)) AS d
+          FROM f, wp) p
+    WHERE d <= 1e-1) t
+  WHERE rn = 1
+), votes AS (SELECT imo, route_name, count(*) AS votes FROM near GROUP BY imo, route_name)
+SELECT imo, route_name, votes FROM (
+  SELECT *, row_number() OVER (PARTITION BY imo ORDER BY votes DESC, route_name) AS rn
+  FROM votes) t
+WHERE rn = 1"""
+
+# Reference SQL: vessels and votes per catalogue route.
+ROUTE_VESSEL_COUNTS_SQL = _NEAR + """
+SELECT n.route_name, count(f.mmsi) AS vessels, CAST(coalesce(sum(f.votes), 0) AS BIGINT) AS votes
+FROM (SELECT DISTINCT route_name FROM route_waypoints) n
+LEFT JOIN followed f ON f.route_name = n.route_name
+GROUP BY n.route_name"""
+
+# Reference SQL: vessels with complete fixes and no vote.
+UNMATCHED_VESSELS_SQL = _NEAR + """
+SELECT mmsi, count(*) AS fixes FROM fixes
+WHERE mmsi NOT IN (SELECT mmsi FROM followed)
+GROUP BY mmsi"""
+
+# Reference SQL: distance from each fix of a matched vessel to its route.
+ROUTE_DEVIATION_SQL = _NEAR + """
+SELECT fx.mmsi, fx.date_time_utc, fx.lon, fx.lat, f.route_name,
+       min(sqrt((fx.lon - w.longitude) * (fx.lon - w.longitude)
+                + (fx.lat - w.latitude) * (fx.lat - w.latitude))) AS distance
+FROM fixes fx JOIN followed f ON f.mmsi = fx.mmsi JOIN wp w ON w.route_name = f.route_name
+GROUP BY fx.fid, fx.mmsi, fx.date_time_utc, fx.lon, fx.lat, f.route_name"""
