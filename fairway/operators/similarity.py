@@ -219,16 +219,19 @@ def _track_xy(points: str = "points") -> list[Column]:
 
 
 def elastic_by_cell(vessels: DataFrame, routes: DataFrame, measure: str,
-                    eps: float = LCS_EPS, best: bool = False) -> DataFrame:
+                    eps: float = LCS_EPS, best: bool = False,
+                    keys: list[str] | None = None) -> DataFrame:
     """Score every vessel trajectory against every route trajectory of its cell.
 
     ``vessels``: ``cell, mmsi, points``; ``routes``: ``cell, route_name,
-    points``.  The per-cell route bundles (at most one row per cell) are
-    broadcast after a size check.  Returns ``cell, mmsi, route_name, <dtw|lcs>``.
+    points`` (plus any other ``keys``).  The per-cell route bundles (at most
+    one row per cell) are broadcast after a size check.  Returns ``keys,
+    route_name, <dtw|lcs>``.
     """
+    keys = keys or ["cell", "mmsi"]
     bundles = broadcast_if_small(route_bundles(routes, ["cell"]), F.size("ax"))
-    rows = vessels.select("cell", "mmsi", *_track_xy()).join(bundles, "cell")
-    return score_tracks(rows, ["cell", "mmsi"], measure, eps, best)
+    rows = vessels.select(*keys, *_track_xy()).join(bundles, "cell")
+    return score_tracks(rows, keys, measure, eps, best)
 
 
 def elastic_all_routes(tracks: DataFrame, keys: list[str], routes: DataFrame,

@@ -33,17 +33,6 @@ def read_ais_csv(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
             .csv(path))
 
 
-def write_ais_csv(reports: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists",
-                  files: int | None = None) -> None:
-    """Write reports as AIS text with a header in every file."""
-    df = reports.select(*schemas.AIS_COLUMNS)
-    if files:
-        df = df.repartition(files)
-    (df.write.mode(mode).option("header", True).option("sep", sep)
-       .option("timestampFormat", AIS_TIME_FORMAT).option("encoding", "UTF-8")
-       .csv(path))
-
-
 def read_reports(spark: SparkSession, path: str, fmt: str = "parquet", sep: str = ";") -> DataFrame:
     """Position reports from Parquet or AIS text, with the declared schema."""
     if fmt == "parquet":
