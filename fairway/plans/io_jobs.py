@@ -65,3 +65,30 @@ WHERE len(string_split(line, ';')) = 11 AND string_split(line, ';')[1] <> 'mmsi'
 # Reference SQL: the waypoint table itself.
 WAYPOINT_CSV_ROUNDTRIP_SQL = """
 SELECT route_name, waypoint_id, latitude, longitude FROM route_waypoints"""
+
+# Feed lines split into fields, with the first failing check (null when valid).
+FEED_LINES_CTE = r"""feed AS (
+  SELECT file_name, line_no, line, f,
+         CASE WHEN f[1] = 'mmsi' THEN 'header'
+              WHEN len(f) <> 11 THEN 'field_count'
+              WHEN NOT (regexp_full_match(f[1], '[0-9]+')
+                        AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL) THEN 'mmsi'
+              WHEN NOT (regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                        AND try_strptime(f[4], '%Y-%m-%d %H:%M:%S') IS NOT NULL) THEN 'time'
+              WHEN NOT (regexp_full_match(f[5], '-?[0-9]+(\.[0-9]+)?')
+                        AND regexp_full_match(f[6], '-?[0-9]+(\.[0-9]+)?')) THEN 'position'
+         END AS reason
+  FROM (SELECT file_name, line_no, line, string_split(line, ';') AS f FROM ais_lines) s
+), parsed AS (
+  SELECT file_name, line_no, CAST(f[1] AS BIGINT) AS mmsi,
+         CAST(strptime(f[4], '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS date_time_utc,
+         CAST(f[5] AS DOUBLE) AS lon, CAST(f[6] AS DOUBLE) AS lat
+  FROM feed WHERE reason IS NULL
+)"""
+
+# Reference SQL: valid feed lines as typed fixes.
+PARSE_FEED_LINES_SQL = "WITH " + FEED_LINES_CTE + "\nSELECT * FROM parsed"
+
+# Reference SQL: rejected feed lines and the first failing check.
+FEED_LINE_REJECTS_SQL = ("WITH " + FEED_LINES_CTE
+                         + "\nSELECT file_name, line_no, line, reason FROM feed WHERE reason IS NOT NULL")
