@@ -36,6 +36,8 @@ BIN_MARGIN = 1.0 + 1e-6
 # Positions are clamped to this magnitude before binning, so absurd values
 # cannot overflow the bin index; no waypoint lies anywhere near it.
 _BIN_CLAMP = 1e12
+# Side of the first search ring of the radius-free nearest route, in degrees.
+NEAREST_FIRST_RING = 0.01
 # Largest candidate table (array elements) that is broadcast.
 BROADCAST_LIMIT = 4_000_000
 # Largest route catalogue (waypoints) attached to every fix as one array.
@@ -315,23 +317,35 @@ def nearest_route_exhaustive(fixes: DataFrame, waypoints: DataFrame) -> DataFram
 
 
 def nearest_route(fixes: DataFrame, waypoints: DataFrame,
-                  search: float = DEFAULT_THETA) -> DataFrame:
+                  search: float = NEAREST_FIRST_RING, rings: int = 2) -> DataFrame:
     """The closest route to every fix row, with no radius.
 
     A fix first looks among the waypoints of its 3 by 3 bins of side
     ``search``: any waypoint within ``search`` is there, so a hit is the
-    global nearest.  Only fixes with nothing that close are compared with the
-    whole catalogue.  Ties go to the lowest route name.
+    global nearest.  Fixes with nothing that close look again in bins ten
+    times wider (``rings`` levels in all); only fixes with nothing within the
+    widest ring are compared with the whole catalogue.  Small first bins keep
+    the candidate arrays short for the many fixes close to a route.  Ties go
+    to the lowest route name.
     """
-    size = search * BIN_MARGIN
     wp = located_waypoints(waypoints)
-    cands = candidate_bins(wp, size)
-    joined = _join_candidates(_with_bins(fixes, size), cands, ["_bx", "_by"], how="left")
-    near = F.array_min(F.transform(
-        _within(_scored(F.col("cands"), keep_cell=False), search),
-        lambda p: F.struct(p["distance"].alias("distance"), p["route_name"].alias("route_name"))))
+    joined = fixes
+    found = []
+    for level in range(rings):
+        radius = search * (10 ** level)
+        size = radius * BIN_MARGIN
+        bx, by, c = f"_bx{level}", f"_by{level}", f"_c{level}"
+        cands = (candidate_bins(wp, size).withColumnRenamed("cands", c)
+                 .withColumnRenamed("_bx", bx).withColumnRenamed("_by", by))
+        joined = (joined.withColumn(bx, _bin(F.col("lon"), size))
+                        .withColumn(by, _bin(F.col("lat"), size)))
+        joined = joined.join(broadcast_if_small(cands, F.size(c)), [bx, by], "left")
+        found.append(F.array_min(F.transform(
+            _within(_scored(F.col(c), keep_cell=False), radius),
+            lambda p: F.struct(p["distance"].alias("distance"),
+                               p["route_name"].alias("route_name")))))
     far = _nearest_over_routes(F.col("_cat"))
-    best = F.coalesce(near, far)
+    best = F.coalesce(*found, far)
     return (_with_catalog(joined, catalog_routes(wp)).withColumn("_best", best)
                   .select(*fixes.columns, F.col("_best.route_name").alias("route_name"),
                           F.col("_best.distance").alias("distance")))
