@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.llm import benchmark_index, mixture, rule_ledger, simhash
+from fairway.llm import benchmark_index, mixture, quality_classifier, repeated_text, rule_ledger, secret_scan, simhash, toxicity
 from fairway.llm.common import read_table
+from fairway.llm.pu_learning import held_out
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +34,31 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     mix = mixture.mixture(read_table(spark, folder, "documents"), weights=(5, 2, 1), amount=1.5, most=2.0)
     return mix.groupBy("source", "row", "doc_id", "text_key", "size", "source_size", "target").agg(
         F.coalesce(F.sum("n_words"), F.lit(0)).alias("taken")).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality; a fifth of the ids is held out for tests."""
+    return _scored(spark, folder, quality_classifier, "quality_score", 0.3)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic; a fifth of the ids is held out for tests."""
+    return _scored(spark, folder, toxicity, "toxicity", 0.5)
+
+
+def _scored(spark: SparkSession, folder: str, classifier, score: str, threshold: float) -> DataFrame:
+    found = classifier.learn_and_score(read_table(spark, folder, "documents").select("doc_id", "text"), read_table(spark, folder, "labels"))
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col(score).alias("score"),
+                        (F.col(score) >= threshold).cast("int").alias("predicted"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages of 35 words or more that occur twice in the corpus."""
+    found = repeated_text.remove_repeats(read_table(spark, folder, "documents"), window=35)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candidate for a credential in the documents, and whether it is one."""
+    model = secret_scan.train(secret_scan.example_findings(spark))
+    return secret_scan.scan(read_table(spark, folder, "documents"), model).drop("text_key")
