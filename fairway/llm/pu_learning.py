@@ -44,23 +44,23 @@ def fit(features: np.ndarray, positive: np.ndarray, prior: float, steps: int = 6
 
     Without positives or without unlabelled rows every score is the prior.
     """
-    x = np.hstack([features, np.ones((len(features), 1))]).astype(np.float32)
-    weights = np.zeros(x.shape[1])
-    weights[-1] = np.log(prior / (1 - prior))
-    p, u = x[positive == 1], x[positive == 0]
+    weights = np.append(np.zeros(features.shape[1]), np.log(prior / (1 - prior)))
+    p, u = (features[positive == kind].astype(np.float32, copy=False) for kind in (1, 0))
     if not len(p) or not len(u):
         return weights
+    margin = lambda rows: rows @ weights[:-1].astype(np.float32) + weights[-1]
+    mean = lambda pulls, rows: np.append(pulls.astype(np.float32) @ rows, pulls.sum()) / len(rows)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        zp, zu = p @ weights.astype(np.float32), u @ weights.astype(np.float32)
+        zp, zu = margin(p), margin(u)
         sp, su = sigmoid(zp), sigmoid(zu)
         # the bounded loss of the second half keeps texts far from the border from outweighing it
         bounded = step > steps // 2
         loss = (lambda s, z: s) if bounded else (lambda s, z: np.logaddexp(0, z))
         pull = (lambda s: s * (1 - s)) if bounded else (lambda s: s)
         negative_risk = loss(su, zu).mean() - prior * loss(sp, zp).mean()
-        toward = pull(su) @ u / len(u) - prior * (pull(sp) @ p) / len(p)
-        slope = toward - prior * (pull(1 - sp) @ p) / len(p) if negative_risk >= 0 else -toward
+        toward = mean(pull(su), u) - prior * mean(pull(sp), p)
+        slope = toward - prior * mean(pull(1 - sp), p) if negative_risk >= 0 else -toward
         slope[:-1] += decay * weights[:-1]
         first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope ** 2
         weights -= rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.999 ** step)) + 1e-8)

@@ -75,17 +75,17 @@ def train(texts: DataFrame, prior: float, n_terms: int = 512, least_positive: in
         F.col("gain") >= least_gain).orderBy(F.desc("gain"), "term").limit(n_terms).collect()]
     place = {t: i for i, t in enumerate(chosen)}
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def measured(column: pd.Series) -> pd.Series:
-        def row(text: str | None) -> np.ndarray:
-            values = np.zeros(len(place), np.float32)
+        def row(text: str | None) -> bytes:
+            values = bytearray(len(place))  # a byte a term: all that the driver gets of a text
             for term, share in shares(text, place).items():
-                values[place[term]] = share
-            return values
+                values[place[term]] = round(255 * share)
+            return bytes(values)
         return column.map(row)
 
     found = described.select("positive", measured("text").alias("shares")).toPandas()
-    features = np.array(found["shares"].tolist(), np.float32).reshape(len(found), len(chosen))
+    features = np.frombuffer(b"".join(found["shares"]), np.uint8).reshape(len(found), len(chosen)) / np.float32(255)
     weights = pu_learning.fit(features, found["positive"].to_numpy(), prior)
     return ToxicityModel(dict(zip(chosen, map(float, weights), strict=False)), float(weights[-1]))
 
