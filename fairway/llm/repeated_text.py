@@ -69,12 +69,15 @@ def _prefixes(hashes: np.ndarray, window: int) -> dict[str, np.ndarray]:
 def _sampled(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, key, text in zip(batch["doc_id"], batch["text_key"], batch["text"], strict=True):
+            found, rows = [], []
+            for row, text in enumerate(batch["text"]):
                 words = _words(text)
                 if len(words) >= window:
-                    found = _prefixes(_hashes(words), window)
-                    ids = pd.Series([doc_id] * len(found["prefix"]), dtype=batch["doc_id"].dtype)
-                    yield pd.DataFrame({"doc_id": ids, "text_key": key, **found})
+                    found.append(_prefixes(_hashes(words), window))
+                    rows.append(np.full(len(found[-1]["prefix"]), row))
+            if found:  # one frame a batch: a frame costs more than a usual text
+                own = batch[["doc_id", "text_key"]].iloc[np.concatenate(rows)]
+                yield own.assign(**{name: np.concatenate([f[name] for f in found]) for name in found[0]})
     return run
 
 
