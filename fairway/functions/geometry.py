@@ -24,10 +24,6 @@ def is_number(col: Column | str) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def is_present(col: str, numeric: bool) -> Column:
-    return is_number(col) if numeric else F.col(col).isNotNull()
-
-
 def located(lon: str = "lon", lat: str = "lat") -> Column:
     """A row with a usable position."""
     return is_number(lon) & is_number(lat)

@@ -40,7 +40,7 @@ _BIN_CLAMP = 1e12
 NEAREST_FIRST_RING = 0.01
 # Largest candidate table (array elements) that is broadcast.
 BROADCAST_LIMIT = 4_000_000
-# Largest route catalogue (waypoints) attached to every fix as one array.
+# Largest route catalogue (waypoints) attached to far-off fixes as one array; a larger one is joined.
 CATALOG_LIMIT = 200_000
 
 
@@ -242,40 +242,13 @@ def match_message(mmsi: Column, route_name: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Without a radius: the whole catalogue in every row.
+# Without a radius.
 # ---------------------------------------------------------------------------
 
-def _checked_catalog(waypoints: DataFrame) -> DataFrame:
-    located = located_waypoints(waypoints)
-    n = located.count()
-    if n > CATALOG_LIMIT:
-        raise ValueError(
-            f"route catalogue of {n} waypoints exceeds {CATALOG_LIMIT}; "
-            "use a radius-bounded match instead")
-    return located
-
-
-def catalog_points(waypoints: DataFrame) -> Column:
-    """Every located waypoint as one array column (scalar subquery)."""
-    located = _checked_catalog(waypoints)
-    arr = located.agg(F.collect_list(F.struct(
-        F.col("longitude").alias("x"), F.col("latitude").alias("y"),
-        "route_name", "waypoint_id")).alias("c"))
-    return arr.scalar()
-
-
-def catalog_routes(waypoints: DataFrame) -> Column:
-    """Located waypoints grouped into one array of routes (scalar subquery)."""
-    located = _checked_catalog(waypoints)
-    routes = located.groupBy("route_name").agg(F.collect_list(F.struct(
+def route_points(waypoints: DataFrame) -> DataFrame:
+    """Located waypoints as ``route_name, pts``, one row per route."""
+    return located_waypoints(waypoints).groupBy("route_name").agg(F.collect_list(F.struct(
         F.col("longitude").alias("x"), F.col("latitude").alias("y"))).alias("pts"))
-    arr = routes.agg(F.collect_list(F.struct("route_name", "pts")).alias("c"))
-    return arr.scalar()
-
-
-def _with_catalog(df: DataFrame, catalog: Column) -> DataFrame:
-    """Bind the catalogue array to ``_cat``; lambdas may not hold a subquery themselves."""
-    return df.withColumn("_cat", catalog)
 
 
 def nearest_in_points(pts: Column, lon: Column, lat: Column) -> Column:
@@ -285,20 +258,19 @@ def nearest_in_points(pts: Column, lon: Column, lat: Column) -> Column:
 
 def distance_matrix(fixes: DataFrame, waypoints: DataFrame) -> DataFrame:
     """Every (fix, located waypoint) pair with its distance; no pair is dropped."""
-    def dist(w: Column) -> Column:
-        return F.struct(w["route_name"].alias("route_name"), w["waypoint_id"].alias("waypoint_id"),
-                        planar_distance(F.col("lon"), F.col("lat"), w["x"], w["y"]).alias("distance"))
-    return (_with_catalog(fixes, catalog_points(waypoints))
-            .select(*fixes.columns, F.inline(F.transform(F.col("_cat"), dist))))
+    points = located_waypoints(waypoints).select(
+        "route_name", "waypoint_id", F.col("longitude").alias("_x"), F.col("latitude").alias("_y"))
+    return fixes.crossJoin(broadcast_if_small(points)).select(
+        *fixes.columns, "route_name", "waypoint_id",
+        planar_distance(F.col("lon"), F.col("lat"), F.col("_x"), F.col("_y")).alias("distance"))
 
 
 def route_distances(fixes: DataFrame, waypoints: DataFrame) -> DataFrame:
     """Distance from every fix row to every route: the least over its waypoints."""
-    def per_route(r: Column) -> Column:
-        return F.struct(r["route_name"].alias("route_name"),
-                        nearest_in_points(r["pts"], F.col("lon"), F.col("lat")).alias("distance"))
-    return (_with_catalog(fixes, catalog_routes(waypoints))
-            .select(*fixes.columns, F.inline(F.transform(F.col("_cat"), per_route))))
+    routes = broadcast_if_small(route_points(waypoints), F.size("pts"))
+    return fixes.crossJoin(routes).select(
+        *fixes.columns, "route_name",
+        nearest_in_points(F.col("pts"), F.col("lon"), F.col("lat")).alias("distance"))
 
 
 def _nearest_over_routes(routes: Column) -> Column:
@@ -308,12 +280,24 @@ def _nearest_over_routes(routes: Column) -> Column:
     return F.array_min(F.transform(routes, per_route))
 
 
-def nearest_route_exhaustive(fixes: DataFrame, waypoints: DataFrame) -> DataFrame:
-    """The closest route to every fix row, comparing each fix with every waypoint."""
-    best = _nearest_over_routes(F.col("_cat"))
-    return (_with_catalog(fixes, catalog_routes(waypoints)).withColumn("_best", best)
-                 .select(*fixes.columns, F.col("_best.route_name").alias("route_name"),
-                         F.col("_best.distance").alias("distance")))
+def _with_farther(searched: DataFrame, waypoints: DataFrame) -> DataFrame:
+    """Fill ``_best`` where the rings found nothing, from the whole catalogue.
+
+    A catalogue of a checked size is attached as one array.  A larger one is
+    joined to the distinct positions that need it, and the least distance of
+    each position is taken before the shuffle.
+    """
+    routes = route_points(waypoints)
+    if (routes.agg(F.sum(F.size("pts"))).first()[0] or 0) <= CATALOG_LIMIT:
+        catalog = routes.agg(F.collect_list(F.struct("route_name", "pts"))).scalar()
+        # lambdas may not hold a subquery themselves
+        return searched.withColumn("_cat", catalog).withColumn(
+            "_best", F.coalesce("_best", _nearest_over_routes(F.col("_cat"))))
+    far = searched.where("_best IS NULL")
+    spots = far.select("lon", "lat").distinct().crossJoin(routes).groupBy("lon", "lat").agg(F.min(F.struct(
+        nearest_in_points(F.col("pts"), F.col("lon"), F.col("lat")).alias("distance"), "route_name")).alias("_far"))
+    found = far.join(spots, ["lon", "lat"], "left").withColumn("_best", F.col("_far")).select(*searched.columns)
+    return searched.where("_best IS NOT NULL").unionByName(found)
 
 
 def nearest_route(fixes: DataFrame, waypoints: DataFrame,
@@ -344,9 +328,8 @@ def nearest_route(fixes: DataFrame, waypoints: DataFrame,
             _within(_scored(F.col(c), keep_cell=False), radius),
             lambda p: F.struct(p["distance"].alias("distance"),
                                p["route_name"].alias("route_name")))))
-    far = _nearest_over_routes(F.col("_cat"))
-    best = F.coalesce(*found, far)
-    return (_with_catalog(joined, catalog_routes(wp)).withColumn("_best", best)
+    searched = joined.withColumn("_best", F.coalesce(*found)).select(*fixes.columns, "_best")
+    return (_with_farther(searched, waypoints)
                   .select(*fixes.columns, F.col("_best.route_name").alias("route_name"),
                           F.col("_best.distance").alias("distance")))
 

@@ -116,14 +116,6 @@ def comparison_count(pairs: DataFrame) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("comparisons"))
 
 
-def comparisons_by_cell(reports: DataFrame, replicas: DataFrame) -> DataFrame:
-    """Route-vessel pair count without building the pairs: per cell, routes times vessels."""
-    routes = replicas.groupBy("cell").agg(F.count_distinct("route_name").alias("r"))
-    vessels = track_points(reports).agg(F.count_distinct("mmsi").alias("v"))
-    return routes.select((F.col("r") * vessels.scalar()).alias("n")).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("comparisons"))
-
-
 def batch_anchors(reports: DataFrame, minutes: int = BATCH_MINUTES, key: str = "mmsi"
                   ) -> DataFrame:
     """Start times (epoch microseconds) of each key's time batches: ``key, anchors``.

@@ -42,14 +42,18 @@ def read_reports(spark: SparkSession, path: str, fmt: str = "parquet", sep: str
     raise ValueError(f"unknown report format {fmt!r}")
 
 
+# Text comes back as it was: spaces, quotes, line breaks, and empty apart from null.
+_EXACT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+          "ignoreTrailingWhiteSpace": False}
+
+
 def _write_csv(df: DataFrame, path: str, mode: str) -> None:
-    (df.write.mode(mode).option("header", True).option("encoding", "UTF-8")
-       .option("emptyValue", '""').csv(path))
+    df.write.mode(mode).options(**_EXACT, nullValue="", emptyValue='""').csv(path)
 
 
 def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
-            .option("mode", "PERMISSIVE").csv(path))
+    # an unquoted empty field reads as this mark, which no text equals, and so becomes null
+    return spark.read.schema(schema).options(**_EXACT, nullValue="\0", emptyValue="", multiLine=True, mode="PERMISSIVE").csv(path)
 
 
 def write_waypoints(waypoints: DataFrame, path: str) -> None:

@@ -24,9 +24,10 @@ FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Field shapes: ASCII digits for the vessel id, the fixed time layout, and a
 # plain decimal (optional minus, digits, optional fraction) for coordinates.
-MMSI_PATTERN = r"^[0-9]+$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# \z is the very end; $ would also match before a last line break.
+MMSI_PATTERN = r"^[0-9]+\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _fields(line: Column, sep: str) -> Column:

@@ -38,6 +38,8 @@ def spark() -> SparkSession:
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET memory_limit = '4GB'")
+    con.execute(f"SET temp_directory = '{tempfile.gettempdir()}/duckdb-spill'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
@@ -74,31 +76,31 @@ def assert_same_as_sql(spark: SparkSession, df, folder: str, sql: str, digits: i
     are rounded on both sides, then ``EXCEPT ALL`` runs in both directions, so
     large results never pass through Python.
     """
-    out = tempfile.mkdtemp(prefix="fairway-result-")
-    df.write.mode("overwrite").parquet(f"{out}/got")
-    con = duck(folder)
-    con.execute(f"CREATE VIEW got_raw AS SELECT * FROM read_parquet('{out}/got/*.parquet')")
-    con.execute(f"CREATE VIEW exp_raw AS {sql}")
-
-    def rounded(view: str) -> str:
-        cols = con.execute(f"DESCRIBE {view}").fetchall()
-        parts = []
-        for name, typ, *_ in cols:
-            q = f'"{name}"'
-            if typ in ("DOUBLE", "FLOAT"):
-                parts.append(f"round({q}, {digits})")
-            elif typ.startswith("TIMESTAMP"):
-                parts.append(f"CAST({q} AS TIMESTAMP)")
-            else:
-                parts.append(q)
-        return f"SELECT {', '.join(parts)} FROM {view}"
-
-    got, exp = rounded("got_raw"), rounded("exp_raw")
-    n_got = con.execute("SELECT count(*) FROM got_raw").fetchone()[0]
-    n_exp = con.execute("SELECT count(*) FROM exp_raw").fetchone()[0]
-    extra = con.execute(f"({got}) EXCEPT ALL ({exp}) LIMIT 5").fetchall()
-    missing = con.execute(f"({exp}) EXCEPT ALL ({got}) LIMIT 5").fetchall()
-    assert n_got == n_exp and not extra and not missing, (n_got, n_exp, missing, extra)
+    with tempfile.TemporaryDirectory(prefix="fairway-result-") as out:
+        df.write.mode("overwrite").parquet(f"{out}/got")
+        con = duck(folder)
+        con.execute(f"CREATE VIEW got_raw AS SELECT * FROM read_parquet('{out}/got/*.parquet')")
+        con.execute(f"CREATE VIEW exp_raw AS {sql}")
+
+        def rounded(view: str) -> str:
+            cols = con.execute(f"DESCRIBE {view}").fetchall()
+            parts = []
+            for name, typ, *_ in cols:
+                q = f'"{name}"'
+                if typ in ("DOUBLE", "FLOAT"):
+                    parts.append(f"round({q}, {digits})")
+                elif typ.startswith("TIMESTAMP"):
+                    parts.append(f"CAST({q} AS TIMESTAMP)")
+                else:
+                    parts.append(q)
+            return f"SELECT {', '.join(parts)} FROM {view}"
+
+        got, exp = rounded("got_raw"), rounded("exp_raw")
+        n_got = con.execute("SELECT count(*) FROM got_raw").fetchone()[0]
+        n_exp = con.execute("SELECT count(*) FROM exp_raw").fetchone()[0]
+        extra = con.execute(f"({got}) EXCEPT ALL ({exp}) LIMIT 5").fetchall()
+        missing = con.execute(f"({exp}) EXCEPT ALL ({got}) LIMIT 5").fetchall()
+        assert n_got == n_exp and not extra and not missing, (n_got, n_exp, missing, extra)
 
 
 def assert_same_rows(got, expected) -> None:
