@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairway.operators import matching
+from fairway.plans import matching_jobs
 from fairway.sources import csv_io, feed, rtz
+from tests.conftest import data_dir
 
 NAMES = [" lead", "tail ", "", None, 'quo"te', "two\nlines", "a,b", "\\", "Sørvik–Ulvholm", '"']
 
@@ -44,3 +46,8 @@ def test_nearest_route_equals_all_pairs_for_any_catalogue(spark, monkeypatch):
         monkeypatch.setattr(matching, "CATALOG_LIMIT", limit)
         found = matching.nearest_route(fixes, waypoints).collect()
         assert {r.row_id: (r.distance, r.route_name) for r in found} == expected and len(found) == len(spots)
+
+
+def test_batch_matching_prints_a_message_per_row(spark, capsys):
+    rows = matching_jobs.route_matching_batch(spark, data_dir("sf0.001")).collect()
+    assert rows and sorted(capsys.readouterr().out.splitlines()) == sorted(r.message for r in rows)
