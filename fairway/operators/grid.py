@@ -136,11 +136,10 @@ def layout_by_cell(df: DataFrame, path: str, cell: str = "cell",
                    mode: str = "errorifexists") -> None:
     """Store rows in one folder per cell so a regional read prunes the rest.
 
-    Rows are range-partitioned on the cell before the write, so each cell's
-    folder gets few, large files instead of one file per task.
+    Rows are gathered by cell into tasks of about the advisory partition size,
+    so small cells get few, large files and a busy one is written by several tasks.
     """
-    (df.repartitionByRange(cell)
-       .write.mode(mode).partitionBy(cell).parquet(path))
+    df.hint("rebalance", cell).write.mode(mode).partitionBy(cell).parquet(path)
 
 
 def read_by_cell(spark: SparkSession, path: str, schema: StructType,

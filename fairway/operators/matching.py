@@ -61,48 +61,53 @@ def broadcast_if_small(df: DataFrame, weight: Column | None = None,
     return F.broadcast(df) if size <= limit else df
 
 
-def candidate_bins(waypoints: DataFrame, bin_size: float, by_cell: bool = False) -> DataFrame:
-    """Collect waypoints (or replicas) into one candidate array per bin.
+def candidate_bins(waypoints: DataFrame, bin_size: float, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Collect waypoints into one candidate array per bin and value of ``keys``.
 
     Each point is copied to its own and the eight adjacent bins.  Returns
-    ``_bx, _by, [cell,] cands`` with ``cands`` an array of
-    ``struct(x, y, route_name, waypoint_id[, cell])``.
+    ``_bx, _by, keys, cands`` with ``cands`` an array of
+    ``struct(x, y, route_name, waypoint_id)``.
     """
     fields = [F.col("longitude").alias("x"), F.col("latitude").alias("y"),
               F.col("route_name"), F.col("waypoint_id")]
-    if by_cell:
-        fields.append(F.col("cell"))
-    keys = ["_bx", "_by"] + (["cell"] if by_cell else [])
     bx = _bin(F.col("longitude"), bin_size)
     by = _bin(F.col("latitude"), bin_size)
     return (
         waypoints
         .withColumn("_bx", F.explode(F.sequence(bx - 1, bx + 1)))
         .withColumn("_by", F.explode(F.sequence(by - 1, by + 1)))
-        .groupBy(*keys)
+        .groupBy("_bx", "_by", *keys)
         .agg(F.collect_list(F.struct(*fields)).alias("cands"))
     )
 
 
+def replica_bins(replicas: DataFrame, bin_size: float) -> DataFrame:
+    """Candidates per bin as ``_bx, _by, groups``, each waypoint once for all its cells.
+
+    The copies of a waypoint lie at the same spot, so one measurement serves
+    them all.  Waypoints copied to the same cells form one group,
+    ``struct(cells, cands)``; only bins on a cell border hold several.
+    """
+    spots = replicas.groupBy("route_name", "waypoint_id", "longitude", "latitude").agg(
+        F.array_sort(F.collect_list("cell")).alias("cells"))
+    return candidate_bins(spots, bin_size, ("cells",)).groupBy("_bx", "_by").agg(
+        F.collect_list(F.struct("cells", "cands")).alias("groups"))
+
+
 def _with_bins(fixes: DataFrame, bin_size: float) -> DataFrame:
     return (fixes.withColumn("_bx", _bin(F.col("lon"), bin_size))
                  .withColumn("_by", _bin(F.col("lat"), bin_size)))
 
 
-def _scored(cands: Column, keep_cell: bool) -> Column:
-    """Candidates as ``struct(distance, route_name, waypoint_id, ...)``.
+def _scored(cands: Column) -> Column:
+    """Candidates as ``struct(distance, route_name, waypoint_id)``.
 
     The field order makes the smallest struct the nearest candidate, ties going
     to the lowest route name (code-point order) and then the lowest waypoint id.
     """
-    def score(c: Column) -> Column:
-        fields = [planar_distance(F.col("lon"), F.col("lat"), c["x"], c["y"]).alias("distance"),
-                  c["route_name"].alias("route_name"), c["waypoint_id"].alias("waypoint_id"),
-                  c["x"].alias("longitude"), c["y"].alias("latitude")]
-        if keep_cell:
-            fields.append(c["cell"].alias("cell"))
-        return F.struct(*fields)
-    return F.transform(cands, score)
+    return F.transform(cands, lambda c: F.struct(
+        planar_distance(F.col("lon"), F.col("lat"), c["x"], c["y"]).alias("distance"),
+        c["route_name"].alias("route_name"), c["waypoint_id"].alias("waypoint_id")))
 
 
 def _within(scored: Column, theta: float) -> Column:
@@ -119,9 +124,27 @@ def _present(best: Column) -> Column:
 
 
 def _join_candidates(fixes: DataFrame, cands: DataFrame, keys: list[str],
-                     how: str = "inner") -> DataFrame:
-    side = broadcast_if_small(cands, F.size("cands"))
-    return fixes.join(side, on=keys, how=how)
+                     size: Column | None = None) -> DataFrame:
+    side = broadcast_if_small(cands, F.size("cands") if size is None else size)
+    return fixes.join(side, on=keys)
+
+
+def _near_replicas(fixes: DataFrame, replicas: DataFrame, theta: float, cells: str,
+                   grid: Grid | None) -> DataFrame:
+    """Fixes with the replicas around them: ``groups``, or ``cell, cands`` for home cells."""
+    if theta <= 0:
+        raise ValueError("theta must be positive")
+    size = theta * BIN_MARGIN
+    binned = _with_bins(fixes, size)
+    if cells == "replica":
+        waypoints = F.aggregate("groups", F.lit(0), lambda n, g: n + F.size(g["cands"]))
+        return _join_candidates(binned, replica_bins(replicas, size), ["_bx", "_by"], waypoints)
+    if cells != "home":
+        raise ValueError("cells is 'replica' or 'home'")
+    if grid is None:
+        raise ValueError("cells='home' needs the grid")
+    binned = binned.withColumn("cell", grid.cell(F.col("lon"), F.col("lat")))
+    return _join_candidates(binned, candidate_bins(replicas, size, ("cell",)), ["_bx", "_by", "cell"])
 
 
 def distance_join(fixes: DataFrame, replicas: DataFrame, theta: float = DEFAULT_THETA,
@@ -133,33 +156,29 @@ def distance_join(fixes: DataFrame, replicas: DataFrame, theta: float = DEFAULT_
     fix only with replicas of the cell it lies in (needs ``grid``).  Returns
     the fix columns plus ``cell, route_name, waypoint_id, distance``.
     """
-    pairs = _pairs_within(fixes, replicas, theta, cells, grid)
-    keep = [c for c in fixes.columns]
-    return pairs.select(*keep, F.inline("pairs")).select(
-        *keep, "cell", "route_name", "waypoint_id", "distance")
+    near, keep = _near_replicas(fixes, replicas, theta, cells, grid), fixes.columns
+    pairs = F.inline(_within(_scored(F.col("cands")), theta))
+    if cells == "replica":
+        measured = near.select(*keep, F.inline("groups")).select(*keep, "cells", pairs)
+        found = measured.select("*", F.explode("cells").alias("cell"))
+    else:
+        found = near.select(*keep, "cell", pairs)
+    return found.select(*keep, "cell", "route_name", "waypoint_id", "distance")
 
 
-def _pairs_within(fixes: DataFrame, replicas: DataFrame, theta: float, cells: str,
-                  grid: Grid | None) -> DataFrame:
-    if theta <= 0:
-        raise ValueError("theta must be positive")
-    size = theta * BIN_MARGIN
-    cands = candidate_bins(replicas, size, by_cell=True)
-    binned = _with_bins(fixes, size)
-    keys = ["_bx", "_by"]
-    if cells == "home":
-        if grid is None:
-            raise ValueError("cells='home' needs the grid")
-        binned = binned.withColumn("cell", grid.cell(F.col("lon"), F.col("lat")))
-        keys = keys + ["cell"]
-    elif cells != "replica":
-        raise ValueError("cells is 'replica' or 'home'")
-    joined = _join_candidates(binned, cands, keys)
-    scored = _within(_scored(F.col("cands"), keep_cell=False), theta)
-    def pair(p: Column) -> Column:
-        return F.struct(F.col("cell").alias("cell"), p["route_name"].alias("route_name"),
-                        p["waypoint_id"].alias("waypoint_id"), p["distance"].alias("distance"))
-    return joined.withColumn("pairs", F.transform(scored, pair))
+def _nearest_by_cell(theta: float) -> Column:
+    """``struct(cell, best)`` for each cell with a replica within ``theta``, from ``groups``."""
+    nearest = F.transform("groups", lambda g: F.struct(
+        g["cells"].alias("cells"), F.array_min(_within(_scored(g["cands"]), theta)).alias("best")))
+
+    def by_cell(found: Column) -> Column:
+        cells = F.array_distinct(F.flatten(F.transform(found, lambda g: g["cells"])))
+        of = lambda c: F.filter(found, lambda g: F.array_contains(g["cells"], c))
+        return F.transform(cells, lambda c: F.struct(
+            c.alias("cell"), F.array_min(F.transform(of(c), lambda g: g["best"])).alias("best")))
+
+    # the one-element array binds the measured groups, so that they are measured once
+    return F.flatten(F.transform(F.array(F.filter(nearest, lambda g: g["best"].isNotNull())), by_cell))
 
 
 def nearest_waypoint(fixes: DataFrame, replicas: DataFrame, theta: float = DEFAULT_THETA,
@@ -171,23 +190,13 @@ def nearest_waypoint(fixes: DataFrame, replicas: DataFrame, theta: float = DEFAU
     no replica in range give nothing.  Returns the fix columns plus
     ``cell, route_name, waypoint_id, distance``.
     """
-    if theta <= 0:
-        raise ValueError("theta must be positive")
-    size = theta * BIN_MARGIN
-    cands = candidate_bins(replicas, size, by_cell=True)
-    binned = _with_bins(fixes, size)
-    keys = ["_bx", "_by"]
-    if cells == "home":
-        if grid is None:
-            raise ValueError("cells='home' needs the grid")
-        binned = binned.withColumn("cell", grid.cell(F.col("lon"), F.col("lat")))
-        keys = keys + ["cell"]
-    elif cells != "replica":
-        raise ValueError("cells is 'replica' or 'home'")
-    joined = _join_candidates(binned, cands, keys)
-    best = F.array_min(_within(_scored(F.col("cands"), keep_cell=False), theta))
-    return (joined.select(*fixes.columns, "cell", _present(best))
-                  .select(*fixes.columns, "cell", "route_name", "waypoint_id", "distance"))
+    near, keep = _near_replicas(fixes, replicas, theta, cells, grid), fixes.columns
+    if cells == "replica":
+        found = near.select(*keep, F.inline(_nearest_by_cell(theta))).select(*keep, "cell", "best.*")
+    else:
+        best = F.array_min(_within(_scored(F.col("cands")), theta))
+        found = near.select(*keep, "cell", _present(best))
+    return found.select(*keep, "cell", "route_name", "waypoint_id", "distance")
 
 
 def nearest_waypoint_any(fixes: DataFrame, waypoints: DataFrame,
@@ -202,7 +211,7 @@ def nearest_waypoint_any(fixes: DataFrame, waypoints: DataFrame,
     size = theta * BIN_MARGIN
     cands = candidate_bins(located_waypoints(waypoints), size)
     joined = _join_candidates(_with_bins(fixes, size), cands, ["_bx", "_by"])
-    best = F.array_min(_within(_scored(F.col("cands"), keep_cell=False), theta))
+    best = F.array_min(_within(_scored(F.col("cands")), theta))
     return (joined.select(*fixes.columns, _present(best))
                   .select(*fixes.columns, "route_name", "waypoint_id", "distance"))
 
@@ -325,7 +334,7 @@ def nearest_route(fixes: DataFrame, waypoints: DataFrame,
                         .withColumn(by, _bin(F.col("lat"), size)))
         joined = joined.join(broadcast_if_small(cands, F.size(c)), [bx, by], "left")
         found.append(F.array_min(F.transform(
-            _within(_scored(F.col(c), keep_cell=False), radius),
+            _within(_scored(F.col(c)), radius),
             lambda p: F.struct(p["distance"].alias("distance"),
                                p["route_name"].alias("route_name")))))
     searched = joined.withColumn("_best", F.coalesce(*found)).select(*fixes.columns, "_best")
