@@ -3,14 +3,14 @@
 Lock-step measures compare the i-th points of two trajectories and are plain
 column expressions (``slice``, ``zip_with``, ``aggregate``) that stay in the
 JVM.  Dynamic time warping and longest common subsequence are dynamic
-programmes over all point pairs; they run in an Arrow-batched NumPy kernel
-(``mapInPandas``) that sweeps the anti-diagonals of the DP matrix, so each
-step updates a whole diagonal at once and the recurrence, including the
-order of its floating-point operations, stays the textbook one.
-
-Rows handed to the kernel hold one vessel trajectory ``b`` and the flattened
-route trajectories of its cell; all routes of the cell are stacked into one
-vector, so a vessel track is swept once per cell rather than once per route.
+programmes over all point pairs.  A vessel's points stream through a NumPy
+kernel (``mapInPandas``) in time order; only the last column of the DP matrix is
+carried from one Arrow batch to the next, so a track of any length needs the
+memory of one batch.  Within a batch the kernel sweeps the anti-diagonals, which
+keeps the textbook recurrence and the order of its floating-point operations.
+
+Different routes are stacked into one vector and swept together.  Equal route
+tracks (one route in several cells, say) are scored once.
 """
 
 from __future__ import annotations
@@ -23,16 +23,18 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from fairway.operators.matching import broadcast_if_small
 
 # Default matching tolerance of the longest common subsequence, in degrees.
 LCS_EPS = 0.05
 
-# Kernel rows are hash-spread over this many tasks per core: each row is CPU
-# work far out of proportion to its bytes, so size-based coalescing of small
-# shuffles would otherwise pack them into a single task.
+# Route points that are swept together; a larger catalogue is spread over more tasks.
+BUNDLE_POINTS = 1024
+
+# Fewest kernel tasks per core: each row is CPU work far out of proportion to
+# its bytes, so size-based coalescing would pack small inputs into one task.
 KERNEL_TASKS_PER_CORE = 2
 
 # The kernel is shipped to the Python workers by value, so executors need
@@ -76,174 +78,128 @@ def lockstep_l2(a: str = "a", b: str = "b") -> Column:
 # Elastic measures.
 # ---------------------------------------------------------------------------
 
-def elastic_scores(bx: np.ndarray, by: np.ndarray, ax: np.ndarray, ay: np.ndarray,
-                   lengths: np.ndarray, measure: str, eps: float = LCS_EPS) -> np.ndarray:
-    """DTW or LCS between one trajectory ``b`` and several stacked trajectories ``a``.
+class Sweep:
+    """The DP of one trajectory ``b`` against several stacked trajectories ``a``.
 
     ``ax``/``ay`` concatenate the ``a`` trajectories, whose lengths are
-    ``lengths``.  Returns one score per ``a``.  DTW: ``D[0][0] = 0``, other
-    borders infinite, ``D[i][j] = d(i, j) + min(up, left, diagonal)``, result
-    ``D[n][m]``.  LCS: borders 0, ``L[i][j] = diagonal + 1`` when
-    ``d(i, j) <= eps``, else ``max(up, left)``, result ``L[n][m]``.
+    ``lengths``.  The points of ``b`` may come in any number of parts.  DTW:
+    ``D[0][0] = 0``, other borders infinite, ``D[i][j] = d(i, j) + min(up, left,
+    diagonal)``, result ``D[n][m]``.  LCS: borders 0, ``L[i][j] = diagonal + 1``
+    when ``d(i, j) <= eps``, else ``max(up, left)``, result ``L[n][m]``.
     """
-    m = len(bx)
-    lengths = np.asarray(lengths, dtype=np.int64)
-    out = np.empty(len(lengths), dtype=np.float64)
-    dtw = measure == "dtw"
-    empty = lengths == 0
-    if dtw:
-        out[empty] = 0.0 if m == 0 else np.inf
-    else:
-        out[empty] = 0.0
-    live = ~empty
-    if m == 0 or not live.any():
-        if m == 0:
-            out[live] = np.inf if dtw else 0.0
-        return out
-    i_loc = np.concatenate([np.arange(1, n + 1) for n in lengths])
-    first = i_loc == 1
-    ends = np.cumsum(lengths) - 1
-    fill = np.inf if dtw else 0.0
-    n_all = len(i_loc)
-    prev1 = np.full(n_all, fill)
-    prev2 = np.full(n_all, fill)
-    up = np.empty(n_all)
-    diag = np.empty(n_all)
-    finish = lengths + m
-    for t in range(2, int(lengths.max()) + m + 1):
-        j = t - i_loc
-        valid = (j >= 1) & (j <= m)
-        jj = np.clip(j - 1, 0, m - 1)
-        dx = ax - bx[jj]
-        dy = ay - by[jj]
-        d = np.sqrt(dx * dx + dy * dy)
-        up[1:] = prev1[:-1]
-        diag[1:] = prev2[:-1]
-        if dtw:
-            up[first] = np.inf
-            diag[first] = np.where(j[first] == 1, 0.0, np.inf)
-            cur = d + np.minimum(np.minimum(up, prev1), diag)
-        else:
-            up[first] = 0.0
-            diag[first] = 0.0
-            cur = np.where(d <= eps, diag + 1.0, np.maximum(up, prev1))
-        cur[~valid] = fill
-        done = np.nonzero(live & (finish == t))[0]
-        if len(done):
-            out[done] = cur[ends[done]]
-        prev2, prev1 = prev1, cur
-    return out
-
-
-def _kernel(measure: str, eps: float, value: str, best: bool, keys: list[str],
-            with_n: bool):
+
+    def __init__(self, ax, ay, lengths, measure: str, eps: float = LCS_EPS):
+        self.ax, self.ay = np.asarray(ax, np.float64), np.asarray(ay, np.float64)
+        self.lengths = np.asarray(lengths, np.int64)
+        self.dtw, self.eps, self.n_points = measure == "dtw", eps, 0
+        self.row = np.concatenate([np.arange(0), *(np.arange(1, n + 1) for n in self.lengths)])
+        self.border = np.inf if self.dtw else 0.0
+        self.column = np.full(len(self.row), self.border)
+
+    def add(self, bx: np.ndarray, by: np.ndarray) -> None:
+        """Take the next points of ``b``: move the column to the last of them."""
+        m, i, old = len(bx), self.row, self.column
+        if not m or not len(i):
+            self.n_points += m
+            return
+        first, new = i == 1, old.copy()
+        before, last = np.full(len(i), self.border), np.where(first, old, self.border)
+        up, diagonal = np.empty(len(i)), np.empty(len(i))
+        for t in range(2, int(i.max()) + m + 1):
+            j = t - i
+            at = np.clip(j - 1, 0, m - 1)
+            dx, dy = self.ax - bx[at], self.ay - by[at]
+            d = np.sqrt(dx * dx + dy * dy)
+            up[1:], diagonal[1:] = last[:-1], before[:-1]
+            up[first] = diagonal[first] = self.border
+            if self.dtw:
+                if t == 2 and not self.n_points:
+                    diagonal[first] = 0.0
+                here = d + np.minimum(np.minimum(up, last), diagonal)
+            else:
+                here = np.where(d <= self.eps, diagonal + 1.0, np.maximum(up, last))
+            here = np.where(j == 0, old, np.where((j >= 1) & (j <= m), here, self.border))
+            new = np.where(j == m, here, new)
+            before, last = last, here
+        self.column, self.n_points = new, self.n_points + m
+
+    def scores(self) -> np.ndarray:
+        """One score per ``a`` trajectory, for the points of ``b`` so far."""
+        found = np.full(len(self.lengths), 0.0 if not self.dtw or not self.n_points else np.inf)
+        full = self.lengths > 0
+        found[full] = self.column[np.cumsum(self.lengths)[full] - 1]
+        return found
+
+
+_ROUTES = ["tracks", "ax", "ay", "lengths"]
+
+
+def _kernel(measure: str, eps: float, keys: list[str]):
+    """Scores from rows in which each track's routes come first, then its points in order."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out: dict[str, list] = {k: [] for k in keys}
-            out["route_name"], out[value], out["n_points"] = [], [], []
-            for row in pdf.itertuples(index=False):
-                names = list(row.route_names)
-                bx = np.asarray(row.bx, dtype=np.float64)
-                scores = elastic_scores(bx, np.asarray(row.by, dtype=np.float64),
-                                        np.asarray(row.ax, dtype=np.float64),
-                                        np.asarray(row.ay, dtype=np.float64),
-                                        np.asarray(row.lengths, dtype=np.int64), measure, eps)
-                if best and names:
-                    sign = 1.0 if measure == "dtw" else -1.0
-                    pick = [min(range(len(names)), key=lambda k: (sign * scores[k], names[k]))]
-                elif best:
-                    pick = []
-                else:
-                    pick = range(len(names))
-                for k in pick:
-                    for key in keys:
-                        out[key].append(getattr(row, key))
-                    out["route_name"].append(names[k])
-                    out[value].append(float(scores[k]))
-                    out["n_points"].append(len(bx))
-            if not with_n:
-                del out["n_points"]
-            yield pd.DataFrame(out)
+        sweep, track, routes = None, (), ()
+
+        def scored() -> pd.DataFrame:
+            fixed = dict(zip(keys, track, strict=True))
+            return pd.DataFrame({**{k: [v] * len(routes) for k, v in fixed.items()}, "track": routes,
+                                 measure: sweep.scores(), "n_points": sweep.n_points})
+
+        for batch in batches:
+            x, y, done = batch["x"].to_numpy(np.float64), batch["y"].to_numpy(np.float64), []
+            starts = np.flatnonzero(batch["tracks"].notna())
+            for a, b in zip([-1, *starts], [*starts, len(batch)], strict=True):
+                if a >= 0:
+                    done += [scored()] if sweep else []
+                    head = batch.iloc[a]
+                    track, routes = [head[k] for k in keys], head["tracks"]
+                    sweep = Sweep(head["ax"], head["ay"], head["lengths"], measure, eps)
+                if b > a + 1:
+                    sweep.add(x[a + 1:b], y[a + 1:b])
+            if done:
+                yield pd.concat(done)
+        if sweep:
+            yield scored()
     return run
 
 
-def score_tracks(rows: DataFrame, keys: list[str], measure: str, eps: float = LCS_EPS,
-                 best: bool = False, with_n: bool = False) -> DataFrame:
-    """Run DTW or LCS on rows holding one track and a bundle of routes each.
-
-    ``rows`` has ``keys`` plus ``bx, by`` (the track) and ``route_names, ax,
-    ay, lengths`` (the stacked routes).  Returns ``keys, route_name, <value>``
-    (and ``n_points``, the track length, with ``with_n``), one row per route,
-    or with ``best`` the least DTW / greatest LCS per row, ties to the lowest
-    route name.
-    """
-    if measure not in ("dtw", "lcs"):
-        raise ValueError("measure is 'dtw' or 'lcs'")
-    value = measure
-    types = dict((f.name, f.dataType) for f in rows.schema.fields)
-    fields = [StructField(k, types[k]) for k in keys]
-    fields += [StructField("route_name", StringType()), StructField(value, DoubleType())]
-    if with_n:
-        fields.append(StructField("n_points", IntegerType()))
-    cols = keys + ["bx", "by", "route_names", "ax", "ay", "lengths"]
-    spread = rows.sparkSession.sparkContext.defaultParallelism * KERNEL_TASKS_PER_CORE
-    return rows.select(*cols).repartition(spread, *keys).mapInPandas(
-        _kernel(measure, eps, value, best, keys, with_n), StructType(fields))
-
-
-def route_bundles(routes: DataFrame, keys: list[str]) -> DataFrame:
-    """Flatten the route trajectories of each ``keys`` group into one row.
-
-    ``routes`` has ``keys, route_name, points``; the result has ``keys,
-    route_names, ax, ay, lengths`` with the routes in name order.
-    """
-    srt = F.array_sort(F.collect_list(F.struct("route_name", "points")))
-    grouped = routes.groupBy(*keys).agg(srt.alias("_r"))
-    return grouped.select(*keys, *_bundle_fields(F.col("_r")))
-
-
-def _bundle_fields(r: Column) -> list[Column]:
-    return [
-        F.transform(r, lambda x: x["route_name"]).alias("route_names"),
-        F.flatten(F.transform(r, lambda x: F.transform(x["points"], lambda p: p["x"])))
-         .alias("ax"),
-        F.flatten(F.transform(r, lambda x: F.transform(x["points"], lambda p: p["y"])))
-         .alias("ay"),
-        F.transform(r, lambda x: F.size(x["points"])).alias("lengths"),
-    ]
+def _route_bundles(routes: DataFrame) -> DataFrame:
+    """The different tracks among ``track, points``, stacked: ``bundle, tracks, ax, ay, lengths``."""
+    different = routes.dropDuplicates(["track"])
+    n_points = different.agg(F.sum(F.size("points"))).first()[0] or 0
+    bundle = F.pmod("track", F.lit(n_points // BUNDLE_POINTS + 1)).alias("bundle")
+    stacked = different.groupBy(bundle).agg(F.array_sort(F.collect_list(F.struct("track", "points"))).alias("r"))
+    each = lambda field: F.flatten(F.transform("r", lambda r: r["points"][field]))
+    return stacked.select("bundle", F.col("r.track").alias("tracks"), each("x").alias("ax"), each("y").alias("ay"),
+                          F.transform("r", lambda r: F.size(r["points"])).alias("lengths"))
 
 
-def _track_xy(points: str = "points") -> list[Column]:
-    return [F.transform(points, lambda p: p["x"]).alias("bx"),
-            F.transform(points, lambda p: p["y"]).alias("by")]
+def score_points(points: DataFrame, keys: list[str], routes: DataFrame, measure: str,
+                 eps: float = LCS_EPS) -> DataFrame:
+    """DTW or LCS of every track with every route track.
 
-
-def elastic_by_cell(vessels: DataFrame, routes: DataFrame, measure: str,
-                    eps: float = LCS_EPS, best: bool = False,
-                    keys: list[str] | None = None) -> DataFrame:
-    """Score every vessel trajectory against every route trajectory of its cell.
-
-    ``vessels``: ``cell, mmsi, points``; ``routes``: ``cell, route_name,
-    points`` (plus any other ``keys``).  The per-cell route bundles (at most
-    one row per cell) are broadcast after a size check.  Returns ``keys,
-    route_name, <dtw|lcs>``.
-    """
-    keys = keys or ["cell", "mmsi"]
-    bundles = broadcast_if_small(route_bundles(routes, ["cell"]), F.size("ax"))
-    rows = vessels.select(*keys, *_track_xy()).join(bundles, "cell")
-    return score_tracks(rows, keys, measure, eps, best)
-
-
-def elastic_all_routes(tracks: DataFrame, keys: list[str], routes: DataFrame,
-                       measure: str, eps: float = LCS_EPS) -> DataFrame:
-    """Score every track against every route (no grid).
-
-    ``tracks``: ``keys, points``; ``routes``: ``route_name, points``.  The one
-    bundle of all routes is attached through a scalar subquery.  Returns
-    ``keys, route_name, <value>, n_points``.
+    ``points`` has ``keys`` (which name the track), ``at`` (a number that orders
+    it), ``x`` and ``y``; ties in ``at`` are ordered by x, then y.  ``routes`` has
+    ``points``, an array of ``struct(x, y)``, and columns that name it.  Returns
+    the keys, those columns, ``<dtw|lcs>`` and ``n_points``, the track's length.
     """
-    srt = F.array_sort(F.collect_list(F.struct("route_name", "points")))
-    bundle = routes.agg(F.struct(*_bundle_fields(srt)).alias("b")).scalar()
-    rows = (tracks.select(*keys, *_track_xy()).withColumn("_b", bundle)
-                  .select(*keys, "bx", "by", "_b.*"))
-    return score_tracks(rows, keys, measure, eps, with_n=True)
+    if measure not in ("dtw", "lcs"):
+        raise ValueError("measure is 'dtw' or 'lcs'")
+    routes = routes.withColumn("track", F.xxhash64("points"))
+    bundles = broadcast_if_small(_route_bundles(routes), F.size("ax"))
+    heads = points.select(*keys).distinct().crossJoin(bundles)
+    rows = heads.unionByName(points.crossJoin(bundles.select("bundle")), allowMissingColumns=True)
+    spark = points.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism * KERNEL_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = rows.repartition(tasks, *keys, "bundle").sortWithinPartitions(*keys, "bundle", "at", "x", "y")
+    schema = StructType([*points.select(*keys).schema.fields, StructField("track", LongType()),
+                         StructField(measure, DoubleType()), StructField("n_points", IntegerType())])
+    scores = ordered.select(*keys, *_ROUTES, "x", "y").mapInPandas(_kernel(measure, eps, keys), schema)
+    names = broadcast_if_small(routes.drop("points"))
+    return scores.join(names, "track").drop("track")
+
+
+def best_route(scores: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """The route with the least DTW or greatest LCS per ``keys``; ties go to the lowest name."""
+    sign = 1.0 if measure == "dtw" else -1.0
+    best = F.min(F.struct((F.col(measure) * sign).alias("rank"), "route_name")).alias("b")
+    return scores.groupBy(*keys).agg(best).select(*keys, "b.route_name", (F.col("b.rank") * sign).alias(measure))

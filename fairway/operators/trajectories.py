@@ -6,15 +6,15 @@ grid cell, in waypoint order.  Every cell that holds route replicas is given
 every vessel trajectory, and route and vessel trajectories of the same cell
 are paired for scoring.
 
-Vessel tracks are collected once per vessel and then copied to the (at most
-``nx * ny``) cells, so the per-vessel sort runs once, not once per cell.  A
-track covers the one-month archive span, so its length is bounded by the
-report rate, not by the size of the archive.
+Scoring does not build whole vessel tracks: the elastic measures stream the
+points, and the lock-step measures read only as many leading points as the
+longest route track has.  :func:`build_trajectories` and :func:`trajectory_pairs`
+return whole tracks, one row each, for those who ask for them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairway.functions.geometry import located
@@ -67,12 +67,25 @@ def _ordered_points(order: Column) -> Column:
     return F.transform(pts, lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))
 
 
-def vessel_tracks(reports: DataFrame) -> DataFrame:
-    """One time-ordered track per vessel: ``mmsi, points``."""
-    pts = track_points(reports).select("mmsi", "date_time_utc", F.col("lon").alias("x"),
-                                       F.col("lat").alias("y"))
-    return pts.groupBy("mmsi").agg(_ordered_points(F.unix_micros("date_time_utc"))
-                                   .alias("points"))
+def ordered_track_points(reports: DataFrame, keys: tuple[str, ...] = ("mmsi",)) -> DataFrame:
+    """Distinct located points as ``keys, at, x, y``, with ``at`` the time in microseconds."""
+    return (reports.where(located())
+                   .select(*keys, F.unix_micros("date_time_utc").alias("at"), F.col("lon").alias("x"),
+                           F.col("lat").alias("y"))
+                   .dropDuplicates())
+
+
+def vessel_tracks(reports: DataFrame, longest: int | None = None) -> DataFrame:
+    """One time-ordered track per vessel: ``mmsi, points``.
+
+    ``longest`` keeps that many leading points of each; later ones are dropped
+    before the shuffle.
+    """
+    pts = ordered_track_points(reports)
+    if longest is not None:
+        place = F.row_number().over(Window.partitionBy("mmsi").orderBy("at", "x", "y"))
+        pts = pts.withColumn("_place", place).where(F.col("_place") <= longest)
+    return pts.groupBy("mmsi").agg(_ordered_points(F.col("at")).alias("points"))
 
 
 def route_tracks(replicas: DataFrame) -> DataFrame:
@@ -81,9 +94,10 @@ def route_tracks(replicas: DataFrame) -> DataFrame:
             .agg(_ordered_points(F.col("waypoint_id").cast("long")).alias("points")))
 
 
-def vessel_trajectories(reports: DataFrame, replicas: DataFrame) -> DataFrame:
+def vessel_trajectories(reports: DataFrame, replicas: DataFrame, longest: int | None = None
+                        ) -> DataFrame:
     """Each vessel track copied to every cell holding replicas: ``cell, mmsi, points``."""
-    return (vessel_tracks(reports).withColumn("_cells", replica_cells(replicas))
+    return (vessel_tracks(reports, longest).withColumn("_cells", replica_cells(replicas))
             .select(F.explode("_cells").alias("cell"), "mmsi", "points"))
 
 
@@ -97,15 +111,18 @@ def build_trajectories(reports: DataFrame, replicas: DataFrame) -> DataFrame:
     return v.unionByName(r).withColumn("n_points", F.size("points").cast("int"))
 
 
-def trajectory_pairs(reports: DataFrame, replicas: DataFrame) -> DataFrame:
+def trajectory_pairs(reports: DataFrame, replicas: DataFrame, leading: bool = False) -> DataFrame:
     """Every route trajectory with every vessel trajectory of the same cell.
 
     The route side (at most routes times cells rows) is broadcast after its
-    size is checked; the vessel side streams.  Returns
-    ``cell, route_name, mmsi, a, b`` with ``a`` the route and ``b`` the vessel.
+    size is checked; the vessel side streams.  ``leading`` cuts vessel tracks to
+    the length of the longest route track, which is all that lock-step measures
+    read.  Returns ``cell, route_name, mmsi, a, b`` with ``a`` the route and
+    ``b`` the vessel.
     """
     routes = route_tracks(replicas).select("cell", "route_name", F.col("points").alias("a"))
-    vessels = vessel_trajectories(reports, replicas).select(
+    longest = (routes.agg(F.max(F.size("a"))).first()[0] or 0) if leading else None
+    vessels = vessel_trajectories(reports, replicas, longest).select(
         "cell", "mmsi", F.col("points").alias("b"))
     side = broadcast_if_small(routes, F.size("a"))
     return vessels.join(side, "cell").select("cell", "route_name", "mmsi", "a", "b")

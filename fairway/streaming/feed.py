@@ -58,15 +58,27 @@ class ChangelogSink:
     """``foreachBatch`` target writing each micro-batch to its own folder.
 
     ``transform`` turns the batch's updated rows into the rows to store.
+    ``report`` sums them up; what it returns is stored beside the table, in
+    ``<path>-report``.
     """
 
-    def __init__(self, path: str, transform=None):
+    def __init__(self, path: str, transform=None, report=None):
         self.path = path.rstrip("/")
-        self.transform = transform
+        self.transform, self.report = transform, report
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.transform(batch) if self.transform else batch
-        rows.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        # several plans may read the batch; kept, it updates the stream's state once
+        batch.persist()
+        try:
+            self._store(self.transform(batch) if self.transform else batch, self.path, batch_id)
+            if self.report:
+                self._store(self.report(batch), f"{self.path}-report", batch_id)
+        finally:
+            batch.unpersist()
+
+    @staticmethod
+    def _store(rows: DataFrame, path: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
 def read_latest(spark: SparkSession, path: str, schema: StructType, keys: list[str]

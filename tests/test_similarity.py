@@ -40,6 +40,14 @@ def lcs_naive(a, b, eps):
     return float(t[n][m])
 
 
+def elastic_scores(bx, by, ax, ay, lengths, measure, eps=S.LCS_EPS, cuts=()):
+    """Scores of one trajectory, given to the kernel in parts that end at ``cuts``."""
+    sweep = S.Sweep(ax, ay, lengths, measure, eps)
+    for a, b in zip([0, *cuts], [*cuts, len(bx)], strict=True):
+        sweep.add(bx[a:b], by[a:b])
+    return sweep.scores()
+
+
 def test_kernel_equals_textbook_recurrence():
     rng = np.random.default_rng(7)
     for _ in range(150):
@@ -49,8 +57,9 @@ def test_kernel_equals_textbook_recurrence():
         ax = np.concatenate([r[:, 0] for r in routes])
         ay = np.concatenate([r[:, 1] for r in routes])
         lengths = [len(r) for r in routes]
-        dtw = S.elastic_scores(b[:, 0], b[:, 1], ax, ay, lengths, "dtw")
-        lcs = S.elastic_scores(b[:, 0], b[:, 1], ax, ay, lengths, "lcs", 0.05)
+        cuts = sorted(rng.integers(0, len(b) + 1, int(rng.integers(0, 4))).tolist())
+        dtw = elastic_scores(b[:, 0], b[:, 1], ax, ay, lengths, "dtw", cuts=cuts)
+        lcs = elastic_scores(b[:, 0], b[:, 1], ax, ay, lengths, "lcs", 0.05, cuts)
         for k, r in enumerate(routes):
             assert dtw[k] == dtw_naive(r.tolist(), b.tolist())
             assert lcs[k] == lcs_naive(r.tolist(), b.tolist(), 0.05)
@@ -59,17 +68,17 @@ def test_kernel_equals_textbook_recurrence():
 def test_kernel_edge_cases():
     one = np.array([0.0]), np.array([0.0])
     empty = np.array([]), np.array([])
-    assert S.elastic_scores(*one, *one, [1], "dtw")[0] == 0.0
-    assert S.elastic_scores(*one, *empty, [0], "dtw")[0] == math.inf
-    assert S.elastic_scores(*empty, *empty, [0], "dtw")[0] == 0.0
-    assert S.elastic_scores(*empty, *one, [1], "lcs")[0] == 0.0
+    assert elastic_scores(*one, *one, [1], "dtw")[0] == 0.0
+    assert elastic_scores(*one, *empty, [0], "dtw")[0] == math.inf
+    assert elastic_scores(*empty, *empty, [0], "dtw")[0] == 0.0
+    assert elastic_scores(*empty, *one, [1], "lcs")[0] == 0.0
     # Equal sequences: DTW 0, LCS the full length; symmetric in a and b.
     x, y = np.array([0.0, 0.1, 0.2]), np.array([1.0, 1.1, 1.3])
-    assert S.elastic_scores(x, y, x, y, [3], "dtw")[0] == 0.0
-    assert S.elastic_scores(x, y, x, y, [3], "lcs", 0.0)[0] == 3.0
+    assert elastic_scores(x, y, x, y, [3], "dtw")[0] == 0.0
+    assert elastic_scores(x, y, x, y, [3], "lcs", 0.0)[0] == 3.0
     x2, y2 = np.array([0.05, 0.3]), np.array([1.0, 1.2])
-    assert S.elastic_scores(x, y, x2, y2, [2], "dtw")[0] == \
-        S.elastic_scores(x2, y2, x, y, [3], "dtw")[0]
+    assert elastic_scores(x, y, x2, y2, [2], "dtw")[0] == \
+        elastic_scores(x2, y2, x, y, [3], "dtw")[0]
 
 
 def test_lockstep_columns(spark):
@@ -141,8 +150,8 @@ def _sql_pairs(folder):
             for c, r, m, a, b in rows]
 
 
-def test_elastic_jobs_brute_force(spark):
-    folder = data_dir("odd")
+def test_elastic_jobs_brute_force(spark, few_odd_reports):
+    folder = few_odd_reports
     pairs = _sql_pairs(folder)
     dtw = {(c, r, m): dtw_naive(a, b) for c, r, m, a, b in pairs}
     lcs = {(c, r, m): lcs_naive(a, b, 0.05) for c, r, m, a, b in pairs}
@@ -172,8 +181,8 @@ def test_elastic_jobs_brute_force(spark):
     assert got_best_l == best_l
 
 
-def test_batch_track_dtw_brute_force(spark):
-    folder = data_dir("odd")
+def test_batch_track_dtw_brute_force(spark, few_odd_reports):
+    folder = few_odd_reports
     con = duck(folder)
     reports = con.execute("SELECT mmsi, date_time_utc, lon, lat FROM ais_reports").fetchall()
     by_vessel: dict = {}
@@ -204,12 +213,17 @@ def test_batch_track_dtw_brute_force(spark):
         assert got[k][0] == n and got[k][1] == pytest.approx(v, rel=1e-12)
 
 
-def test_row_order_does_not_change_scores(spark):
-    folder = data_dir("odd")
+def test_scores_hold_across_arrow_batches(spark, few_odd_reports):
+    """Tracks longer than an Arrow batch, in any row order, score as in one piece."""
+    folder = few_odd_reports
     reports, replicas = SJ._inputs(spark, folder)
-    shuffled = reports.orderBy(F.rand(3)).repartition(5)
-    a = {tuple(r) for r in S.elastic_by_cell(T.vessel_trajectories(reports, replicas),
-                                            T.route_tracks(replicas), "dtw").collect()}
-    b = {tuple(r) for r in S.elastic_by_cell(T.vessel_trajectories(shuffled, replicas),
-                                            T.route_tracks(replicas), "dtw").collect()}
-    assert a == b
+    whole = {tuple(r) for r in SJ.cell_scores(reports, replicas, "dtw").collect()}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        shuffled = reports.orderBy(F.rand(3)).repartition(5)
+        assert {tuple(r) for r in SJ.cell_scores(shuffled, replicas, "dtw").collect()} == whole
+    finally:
+        spark.conf.set(size, before)
+    assert whole

@@ -103,6 +103,21 @@ def test_route_votes_stream_equals_batch(spark):
     assert sum(r[4] for r in first_hour) == 2
 
 
+def test_comparison_counts_across_a_restart(spark):
+    work = tempfile.mkdtemp(prefix="fairway-stream-")
+    feed = f"{work}/feed"
+    _replicas(spark, work)
+    run = lambda: jobs.comparison_counts_stream(feed_file_stream(spark, feed), f"{work}/replicas", f"{work}/n",
+                                                f"{work}/ck", available_now=True)
+    _write(feed, ["ais_1.csv"])
+    run()
+    count = lambda: {r["window_start"].hour: r["comparisons"] for r in jobs.read_comparisons(spark, f"{work}/n").collect()}
+    assert count() == {0: 3}  # one vessel, three route tracks
+    _write(feed, sorted(FILES))
+    run()
+    assert count() == {0: 6, 1: 6}
+
+
 def test_similarity_stream_scores_every_cell(spark):
     work = tempfile.mkdtemp(prefix="fairway-stream-")
     feed = f"{work}/feed"
@@ -119,3 +134,5 @@ def test_similarity_stream_scores_every_cell(spark):
     north = [r for r in got if r["route_name"] == "North" and r["mmsi"] == 1
              and r["window_start"].hour == 0]
     assert north[0]["lcs"] == 1.0
+    compared = jobs.read_compared(spark, f"{work}/s").groupBy("window_start").agg(F.max("comparisons").alias("n")).collect()
+    assert {r["window_start"].hour: r["n"] for r in compared} == {0: 6, 1: 6}
