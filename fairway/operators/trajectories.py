@@ -14,6 +14,12 @@ return whole tracks, one row each, for those who ask for them.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +29,9 @@ from fairway.operators.matching import broadcast_if_small
 # Whole minutes after the batch anchor beyond which a report starts a new batch.
 BATCH_MINUTES = 300
 
+# Executors get the batch walk by value and need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def track_points(reports: DataFrame) -> DataFrame:
     """Distinct located ``(mmsi, date_time_utc, lon, lat)`` of the reports."""
@@ -133,29 +142,41 @@ def comparison_count(pairs: DataFrame) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("comparisons"))
 
 
+def _batch_starts(span: int, key: str):
+    """Walk the sorted times of each key, from one batch start to the next."""
+    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current = start = None
+        for part in parts:
+            if not len(part):
+                continue
+            keys, times, found = part[key].to_numpy(), part["at"].to_numpy(), []
+            edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+            for a, b in zip([0, *edges], [*edges, len(part)], strict=True):
+                if keys[a] != current:
+                    current, start = keys[a], None
+                own = times[a:b]
+                i = 0 if start is None else np.searchsorted(own, start + span)
+                while i < len(own):
+                    start = own[i]
+                    found.append((current, start))
+                    i = np.searchsorted(own, start + span)
+            yield pd.DataFrame(found, columns=[key, "at"])
+    return run
+
+
 def batch_anchors(reports: DataFrame, minutes: int = BATCH_MINUTES, key: str = "mmsi"
                   ) -> DataFrame:
     """Start times (epoch microseconds) of each key's time batches: ``key, anchors``.
 
     The first report anchors batch 0; the first later report more than
     ``minutes`` whole minutes after the current anchor anchors the next batch.
-    The fold runs over the key's sorted distinct times; distinct values are
-    merged map-side, and a key's distinct report times within the one-month
-    archive are bounded by the seconds of the month.
+    The distinct times of a key stream through in order, so only its batch
+    starts, at most one per ``minutes``, are ever held together.
     """
-    span = F.lit((minutes + 1) * 60 * 1_000_000)
-    times = reports.groupBy(key).agg(
-        F.array_sort(F.collect_set(F.unix_micros("date_time_utc"))).alias("_t"))
-
-    def step(acc: Column, t: Column) -> Column:
-        new = t - acc["anchor"] >= span
-        return F.struct(F.when(new, t).otherwise(acc["anchor"]).alias("anchor"),
-                        F.when(new, F.array_append(acc["anchors"], t))
-                         .otherwise(acc["anchors"]).alias("anchors"))
-
-    first = F.col("_t")[0]
-    start = F.struct(first.alias("anchor"), F.array(first).alias("anchors"))
-    return times.select(key, F.aggregate("_t", start, step)["anchors"].alias("anchors"))
+    span = (minutes + 1) * 60 * 1_000_000
+    times = reports.select(key, F.unix_micros("date_time_utc").alias("at")).dropna().distinct()
+    starts = times.repartition(key).sortWithinPartitions(key, "at").mapInPandas(_batch_starts(span, key), times.schema)
+    return starts.groupBy(key).agg(F.array_sort(F.collect_list("at")).alias("anchors"))
 
 
 def time_batches(reports: DataFrame, minutes: int = BATCH_MINUTES, key: str = "mmsi"

@@ -121,7 +121,8 @@ def test_time_batches_brute_force(spark, scale):
     by_vessel: dict = {}
     for m, t in rows:
         by_vessel.setdefault(m, []).append(t.replace(tzinfo=None))
-    expected = sorted((m, t, _batches_naive(ts)[t]) for m, ts in by_vessel.items() for t in ts)
+    numbers = {m: _batches_naive(ts) for m, ts in by_vessel.items()}
+    expected = sorted((m, t, numbers[m][t]) for m, ts in by_vessel.items() for t in ts)
     got = sorted((r["mmsi"], r["date_time_utc"], r["batch_no"])
                  for r in SJ.time_batches(spark, folder).collect())
     assert got == expected
