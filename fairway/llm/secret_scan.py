@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.llm.common import bind, same_document, stage
+from fairway.llm.common import bind, stage
 
 _CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 _BESIDE = 40
