@@ -103,6 +103,26 @@ def test_route_votes_stream_equals_batch(spark):
     assert sum(r[4] for r in first_hour) == 2
 
 
+def test_votes_across_a_restart(spark):
+    """Votes worked out by hand: hour, vessel, route, cell, votes and the closest waypoint."""
+    work = tempfile.mkdtemp(prefix="fairway-stream-")
+    feed = f"{work}/feed"
+    _replicas(spark, work)
+
+    def votes():
+        jobs.route_votes_stream(feed_file_stream(spark, feed), f"{work}/replicas", f"{work}/votes", f"{work}/ck", available_now=True)
+        return {(r.window_start.hour, r.mmsi, r.route_name, r.cell, r.votes, r.sample_waypoint_id)
+                for r in jobs.read_votes(spark, f"{work}/votes").collect()}
+
+    first = {(0, 1, "North", 0, 1, 1), (0, 1, "South", 0, 1, 1), (0, 1, "East", 4, 2, 2)}
+    _write(feed, ["ais_1.csv"])
+    assert votes() == first
+    _write(feed, sorted(FILES))
+    assert votes() == first | {
+        (0, 2, "North", 0, 1, 2), (0, 2, "East", 4, 1, 1), (1, 1, "North", 0, 1, 2), (1, 1, "East", 4, 1, 2),
+        (1, 2, "North", 0, 1, 2), (1, 2, "East", 4, 1, 1)}
+
+
 def test_comparison_counts_across_a_restart(spark):
     work = tempfile.mkdtemp(prefix="fairway-stream-")
     feed = f"{work}/feed"
