@@ -11,9 +11,9 @@ Two plans do the work:
   with its candidates; the nearest candidate is found inside the row with
   higher-order functions.  No fix-waypoint pair is shuffled, and no id is
   needed to group a fix's pairs back together.
-* **No radius.**  The whole route catalogue is attached to every fix as one
-  array through a scalar subquery (computed once, sized before use), and the
-  per-route minimum is taken inside the row.
+* **No radius.**  A fix looks among the waypoints of its neighbouring bins,
+  then of wider ones.  Only a fix with nothing that close is compared with the
+  whole route catalogue.
 
 The candidate side is broadcast only after its size is counted; above the
 limit the join is left to a shuffle join on the bin, where adaptive execution
