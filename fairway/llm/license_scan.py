@@ -1,13 +1,18 @@
 """Licence notices in texts, found by a trained paragraph classifier.
 
-A logistic regression over hashed words and word pairs names the licence family
-of each paragraph, or none.  How sure it must be is set on ordinary paragraphs it
-has not learned from, and a found family must also resemble one of its templates.
+Neighbouring lines that speak of licensing are judged together, as notices are
+often wrapped.  A logistic regression over hashed words and word pairs names the
+licence family of such a passage, or none.  How sure it must be is set on ordinary
+lines it has not learned from.  Notices that resemble no template of a family are
+of family ``unknown``.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.ml import PipelineModel, Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -16,12 +21,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairway.llm.common import bind
+
 #: Usual notices of each licence family.
 TEMPLATES = {
     "Apache": ("Licensed under the Apache License, Version 2.0.",
                "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
     "MIT": ("Released under the MIT License.",
-            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."),
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+            "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense."),
     "GPL": ("This work is licensed under the GNU General Public License, version 3.",
             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License."),
     "BSD": ("Released under the BSD 3-Clause License.",
@@ -29,8 +37,26 @@ TEMPLATES = {
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "Creative Commons": ("Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "All rights reserved": ("All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."),
 }
-FAMILIES = (None, *TEMPLATES)
+UNKNOWN = "unknown"
+#: Notices of other licences, and ordinary sentences that use the same words.
+_OTHER_NOTICES = ("Distributed under the Boost Software License.", "Copyright 2020 by the authors.", "This file may not be copied or distributed without written permission.",
+                  "This work has been released into the public domain.", "Use of this software is subject to the license agreement.",
+                  "The software is provided as is, without warranty of any kind, express or implied.")
+_NO_NOTICES = ("She lost her driving license last year.", "The license of the pilot had expired.", "All human rights are protected by law.", "All seats were reserved.",
+               "He asked for permission to leave the room.", "A general work of the public library.", "They sold the rights to the film.", "The license was taken from him.")
+FAMILIES = (None, *TEMPLATES, UNKNOWN)
+#: Any notice has one of these in it, whatever the case.
+_SUBJECT = ("licen", "copyright", "copyleft", "©", "(c)", "rights", "permission", "permitted", "redistribut", "public domain", "warrant", "creative commons",
+            "cc by", "cc-by", "cc0", "gpl", "gnu", "bsd", "apache", "mozilla", "proprietary", "lizenz", "urheber", "rechte vorbehalten", "gemeinfrei", "droits",
+            "domaine public", "derechos", "dominio público")
+#: Phrases that grant or reserve rights, whatever the licence.
+_STATEMENT = (r"(?iu)\b(licensed|licenced|released|distributed|available|published|provided|covered)\s+(\w+\s+)?(under|by)\b[^.]{0,80}\blicen[cs]e"
+              r"|\blicen[cs]ed\s+(under|to)\b|\bterms\s+of\b[^.]{0,80}\blicen[cs]e|licen[cs]e(-identifier)?\s*:\s*\S|\bsubject\s+to\b[^.]{0,80}\blicen[cs]e"
+              r"|(copyright|©|\(c\))\W*(\(c\)|©)?\W*(by\b|\d{4})|©\s*\w|all\s+rights\s+reserved|permission\s+is\s+(hereby\s+)?(granted|given)"
+              r"|\b(not|only|freely)\s+be\s+(used|copied|reproduced|modified|distributed|redistributed)\b|(in|into|to)\s+the\s+public\s+domain|without\s+(any\s+)?warrant"
+              r"|unter\s+(der|einer)\b[^.]{0,80}lizenz|sous\s+(la\s+)?licence|bajo\s+(la\s+|una\s+)?licencia|rechte\s+vorbehalten|droits\s+réservés|derechos\s+reservados")
 #: Ordinary paragraphs to learn from, and as many to set the threshold on.
 _ORDINARY = 4000
 
@@ -63,19 +89,58 @@ def _likeness(words: Column) -> Column:
     return F.array(F.lit(0.0), *(F.array_max(F.array(*map(of, texts))) for texts in TEMPLATES.values()))
 
 
+def _speaks_of_licensing(text: Column) -> Column:
+    return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, map(low.contains, _SUBJECT)))
+
+
+def _templates_words() -> list[str]:
+    texts = [t for family in TEMPLATES.values() for t in family]
+    return sorted({w for t in (*texts, *_OTHER_NOTICES) for w in re.findall(r"[^\W_]+", t.lower())})
+
+
+def passages(docs: DataFrame, least_likeness: float = 0.6) -> DataFrame:
+    """``doc_id, paragraph, text``: the lines of every whole text that speak of licensing.
+
+    ``paragraph`` is the first line's number, counted from 0.  Lines that are parts
+    of a notice are joined with their neighbours; one that resembles a whole notice
+    begins a passage, and ends it unless its sentence goes on.
+    """
+    known = F.array(*map(F.lit, _templates_words()))
+
+    def kind(line: Column) -> Column:
+        """0: ordinary, 1: part of a notice, 2: a notice whose sentence goes on, 3: a notice."""
+        about = _speaks_of_licensing(line)
+        return bind(_terms(line), lambda words: F.when(
+            about & (F.array_max(_likeness(words)) >= least_likeness), F.when(line.rlike(r"[.!?;:][^\p{L}\d]*$"), 3).otherwise(2)
+        ).when(about | (F.size(F.array_except(words, known)) <= 0.2 * F.size(F.array_distinct(words))), 1).otherwise(0))
+
+    def places(kinds: Column) -> Column:
+        follows = lambda i: (F.get(kinds, i) == 1) & F.coalesce(F.get(kinds, i - 1).isin(1, 2), F.lit(False))
+        numbers = F.sequence(F.lit(0), F.size(kinds) - 1)
+        first = F.filter(numbers, lambda i: (F.get(kinds, i) > 0) & ~follows(i))
+        last = F.filter(numbers, lambda i: (F.get(kinds, i) > 0) & ~F.coalesce(follows(i + 1), F.lit(False)))
+        return F.arrays_zip(first.alias("first"), last.alias("last"))
+
+    lines = docs.where(_speaks_of_licensing(F.col("text"))).select("doc_id", F.split("text", "\n").alias("lines"))
+    found = lines.select("doc_id", "lines", F.explode(bind(F.transform("lines", kind), places)).alias("at"))
+    text = F.array_join(F.slice("lines", F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + 1), "\n")
+    return found.select("doc_id", F.col("at.first").alias("paragraph"), text.alias("text")).where(_speaks_of_licensing(F.col("text")))
+
+
 def train(spark: SparkSession, ordinary: DataFrame, false_alarms: float = 0.001) -> LicenseModel:
     """Fit the classifier on the templates and on a bounded number of ordinary paragraphs.
 
     Of those, half set the threshold: at most a share of ``false_alarms`` of them
     reach it.  Paragraphs that resemble a template are not taken for ordinary.
     """
-    notices = spark.createDataFrame([(t, float(i)) for i, family in enumerate(FAMILIES) if family for t in TEMPLATES[family]], "text string, label double")
+    examples = TEMPLATES | {UNKNOWN: _OTHER_NOTICES, None: _NO_NOTICES}
+    notices = spark.createDataFrame([(t, float(i)) for i, family in enumerate(FAMILIES) for t in examples[family]], "text string, label double")
     # each notice as it stands, with words around it, and without its first words
     around = F.explode(F.array(F.col("text"), F.concat(F.lit("note: "), "text", F.lit(" see the file for details")),
                                F.regexp_replace("text", r"^\w+ \w+ ", ""), F.upper("text")))
     notices = notices.select(around.alias("text"), "label").withColumn("weight", F.lit(50.0))
     sample = ordinary.orderBy(F.xxhash64("text"), "text").limit(2 * _ORDINARY).withColumn("words", _terms(F.col("text")))
-    sample = sample.where(F.array_max(_likeness(F.col("words"))) < 0.5).select("text", F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"))
+    sample = sample.where((F.array_max(_likeness(F.col("words"))) < 0.5) & ~F.col("text").rlike(_STATEMENT)).select("text", F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"))
     half = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2))
     classifier = Pipeline(stages=[
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
@@ -89,12 +154,16 @@ def train(spark: SparkSession, ordinary: DataFrame, false_alarms: float = 0.001)
 def scan(docs: DataFrame, model: LicenseModel, least_likeness: float = 0.6) -> DataFrame:
     """``doc_id, paragraph, family, probability, likeness, text`` of every licence notice.
 
-    Null and empty texts have none; repeated rows are scanned each; other columns
-    are ignored.
+    ``paragraph`` is the number of the notice's first line.  A passage that has all
+    words of several families' templates has a row for each.  Null and empty texts
+    have none; repeated rows are scanned each; other columns are ignored.
     """
-    judged = model.classifier.transform(_described(paragraphs(docs))).withColumn("p", vector_to_array("probability"))
-    found = judged.where(1 - F.col("p")[0] > model.threshold).withColumn("no", F.array_position(
-        F.slice("p", 2, len(TEMPLATES)), F.array_max(F.slice("p", 2, len(TEMPLATES)))).cast("int"))
-    likeness = F.get(_likeness(F.col("words")), F.col("no"))
+    judged = model.classifier.transform(_described(passages(docs, least_likeness))).withColumn("p", vector_to_array("probability"))
+    found = judged.where((1 - F.col("p")[0] > model.threshold) | F.col("text").rlike(_STATEMENT)).withColumn("like", _likeness(F.col("words")))
+    likeliest = F.array_position("p", F.array_max(F.slice("p", 2, len(TEMPLATES)))) - 1
+    numbers = F.filter(F.sequence(F.lit(1), F.lit(len(TEMPLATES))), lambda i: (F.get("like", i) >= 1) | (
+        (i == F.col("likeliest")) & (F.get("like", i) >= least_likeness)))
+    found = found.withColumn("likeliest", likeliest).withColumn("numbers", numbers)
+    found = found.withColumn("no", F.explode(F.when(F.size("numbers") > 0, F.col("numbers")).otherwise(F.array(F.lit(len(TEMPLATES) + 1)))))
     return found.select("doc_id", "paragraph", F.get(F.array(*map(F.lit, FAMILIES)), F.col("no")).alias("family"),
-                        F.get("p", F.col("no")).alias("probability"), likeness.alias("likeness"), "text").where(F.col("likeness") >= least_likeness)
+                        F.get("p", F.col("no")).alias("probability"), F.coalesce(F.get("like", F.col("no")), F.array_max("like")).alias("likeness"), "text")

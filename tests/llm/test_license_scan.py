@@ -18,3 +18,19 @@ def test_notices_in_prose(spark):
     found = {(r.doc_id, r.paragraph, r.family) for r in license_scan.scan(docs, model).collect()}
     assert found == {(len(plain) + i, 1, family) for i, family in enumerate(NOTICES)}
     assert license_scan.scan(spark.createDataFrame([], SCHEMA), model).count() == 0
+
+
+def test_wrapped_and_other_notices(spark):
+    plain = [" ".join(prose(i, 3 + i % 20)) for i in range(300)]
+    notices = {
+        "All rights reserved.": ["All rights reserved"], "Tous droits réservés": ["All rights reserved"],
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the conditions are met.": ["BSD"],
+        "This work is licensed under\nthe GNU General Public\nLicense, version 3.": ["GPL"],
+        "Distributed under the Eclipse Public License 2.0": ["unknown"], "Copyright (c) 2019 Example Ltd": ["unknown"],
+        "Released under the MIT License.\nAll rights reserved.": ["All rights reserved", "MIT"],
+    }
+    docs = documents(spark, [*plain, *(f"{plain[i]}\n{n}\n{plain[i + 9]}" for i, n in enumerate(notices))])
+    model = license_scan.train(spark, license_scan.paragraphs(docs).select("text"))
+    rows = license_scan.scan(docs, model).collect()
+    assert {n: sorted(r.family for r in rows if r.doc_id == 300 + i) for i, n in enumerate(notices)} == notices
+    assert all(r.doc_id >= 300 for r in rows)
