@@ -1,8 +1,9 @@
 """Credentials in texts, told from look-alikes by a random forest.
 
-Every long run of key characters is a candidate.  The forest judges its length,
-changes of character class, the part that dictionary words cover, whether it
-belongs to a path, and the words beside it.
+Candidates are long runs of key characters, and whatever of 6 characters or more
+is assigned to a name or follows a word such as "password".  The forest judges
+length, changes of character class, the part that dictionary words cover, whether
+the candidate belongs to a path, and the words beside it.
 """
 
 from __future__ import annotations
@@ -11,12 +12,24 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fairway.llm.common import bind, stage
 
-_CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+_SECRET_NAME = "secret|token|passw|passphrase|pwd|key|auth|bearer|credential"
+#: What stands before a value: a name and = or :, or a word for a secret.
+_GIVEN = r"\w[\"']?\s{0,3}[=:]\s{0,3}|(?i:secret|token|password|passwd|passphrase|passcode|pwd|bearer|key|credentials?)(?i:\s(?:is|was))?:?\s{1,3}"
+# short looks back come first, as they rule out most places at little cost
+_ENDS = r"(?<=[=:]\s{0,3}|(?i:ret|ken|ord|swd|ase|ode|pwd|rer|key|ial|als|\sis|was):?\s{1,3})"
+_CANDIDATE = "|".join((
+    r"(?<=:)(?<=://[^\s:/@]{0,64}:)[^\s/@]+(?=@)",  # the password in an address
+    rf"(?<=[\"])(?<=(?:{_GIVEN})\")[^\s\"]{{6,}}",
+    rf"(?<=['])(?<=(?:{_GIVEN})')[^\s']{{6,}}",
+    r"(?<==)(?<=[?&][\w.-]{1,40}=)[^\s\"'&#]{6,}",
+    rf"(?<=[\s=:])(?!//){_ENDS}(?<={_GIVEN})[^\s\"'<>]{{5,}}[^\s\"'<>,;.)\]}}]",
+    r"[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![\w+/=-]))?",
+))
 _BESIDE = 40
 MASK = "<secret>"
 #: Words that names and prose are made of, for the part of a candidate that they cover.
@@ -30,12 +43,18 @@ def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, place, start, candidate, before, after``: every candidate of every whole text.
 
     ``start`` counts characters from 0; ``before`` and ``after`` are up to 40
-    characters beside it.  Null texts have no candidates.
+    characters beside it, up to the next candidate; but the name that a value is
+    assigned to always counts.  Null texts have no candidates.
     """
+    def before(parts: Column, i: Column) -> Column:
+        gap = F.get(parts, i)
+        assigned = gap.rlike(r"""^["']?\s*[=:]\s*["']?$""")
+        return F.right(F.when(assigned & (i > 0), F.concat(F.get("found", i - 1), gap)).otherwise(gap), F.lit(_BESIDE))
+
     found = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text",
-                        F.regexp_extract_all("text", F.lit(f"({_CANDIDATE})"), 1).alias("found")).where(F.size("found") > 0)
+                        F.regexp_extract_all("text", F.lit(_CANDIDATE), 0).alias("found")).where(F.size("found") > 0)
     listed = bind(F.split("text", _CANDIDATE), lambda parts: F.transform("found", lambda c, i: F.struct(
-        c.alias("candidate"), F.right(F.get(parts, i), F.lit(_BESIDE)).alias("before"), F.left(F.get(parts, i + 1), F.lit(_BESIDE)).alias("after"),
+        c.alias("candidate"), before(parts, i).alias("before"), F.left(F.get(parts, i + 1), F.lit(_BESIDE)).alias("after"),
         F.length(F.get(parts, i)).alias("gap"))))
     rows = found.select("doc_id", "text_key", listed.alias("listed")).dropDuplicates(["doc_id", "text_key"]).select(
         "doc_id", "text_key", F.posexplode("listed").alias("place", "c")).select("doc_id", "text_key", "place", "c.*")
@@ -56,8 +75,11 @@ def _described(found: DataFrame) -> DataFrame:
         "f_dictionary": left_after("|".join(DICTIONARY), F.lower(c)) / size, "f_path": path.cast("int"),
         "f_digits": left_after("[0-9]") / size, "f_capitals": left_after("[A-Z]") / size,
         "f_variety": F.size(F.array_distinct(F.split(c, ""))) / size, "f_hex": c.rlike("^[0-9a-f-]+$").cast("int"),
+        "f_address": before.rlike(r"://[^\s:/@]*:$").cast("int"),
         "f_assigned": F.col("before").rlike(r"""[=:]\s*["']?$""").cast("int"),
-        "f_names_secret": before.rlike("secret|token|passw|pwd|key|auth|bearer|credential").cast("int"),
+        "f_names_secret": before.rlike(_SECRET_NAME).cast("int"),
+        "f_named_secret": before.rlike(rf"""({_SECRET_NAME})[\w-]*["']?\s*([=:]|is|was)?\s*(bearer\s+)?["']?$""").cast("int"),
+        "f_others": left_after(r"[^A-Za-z0-9]") / size,
         "f_names_other": before.rlike("sha|md5|commit|checksum|digest|hash|uuid|integrity|example|sample").cast("int"),
     }
     return found.withColumns({**{k: v.cast("double") for k, v in numbers.items()}, "f_near": near})
@@ -93,7 +115,7 @@ def mask(docs: DataFrame, findings: DataFrame) -> DataFrame:
     secrets = findings.where("is_secret").groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
     secrets = stage(secrets, "secrets").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("places").alias("_places"))
     parts = F.split("text", _CANDIDATE)
-    kept = F.transform(F.regexp_extract_all("text", F.lit(f"({_CANDIDATE})"), 1), lambda c, i: F.when(
+    kept = F.transform(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0), lambda c, i: F.when(
         F.array_contains("_places", i), MASK).otherwise(c))
     text = F.array_join(F.flatten(F.transform(F.arrays_zip(parts.alias("part"), kept.alias("kept")), lambda x: F.array(x["part"], x["kept"]))), "")
     joined = docs.join(secrets, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
@@ -113,6 +135,8 @@ def example_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
     mixed = "translate(base64(unhex(sha2(concat('m', id), 256))), '+/=', 'xYz')"
     digest = "sha2(concat('d', id), 256)"
     letters = f"translate({digest}, '0123456789', 'ghinorstuy')"
+    short = f"concat(left({mixed}, 3 + id % 5), substr('!@$.#%&*', 1 + id % 8, 1), substr({mixed}, 11, 2 + id % 7))"
+    word = f"left({letters}, 6 + id % 8)"
     kinds = [
         (1, "token = \"", f"left({digest}, 40)", "\""), (1, "password: ", f"left({mixed}, 20 + id % 12)", ""),
         (1, "API_KEY=", f"left({mixed}, 32)", ""), (1, "Authorization: Bearer ", mixed, ""), (1, "client secret '", f"left({digest}, 32)", "'"),
@@ -120,6 +144,12 @@ def example_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
         (0, "open https://site.example/", f"concat('images/', left({digest}, 24), '/index')", ".html"),
         (0, "the ", f"left({letters}, 20 + id % 15)", " of"), (0, "", f"concat('the', left({letters}, 18), 'tion')", ", and"),
         (0, "token = \"", "concat('your_', repeat('x', int(16 + id % 9)), '_here')", "\""), (0, "new ", f"concat(initcap(left({letters}, 8)), 'RequestHandlerFactory')", "()"),
+        (1, "password: ", short, ""), (1, "DB_PASSWORD=", short, ""), (1, "passwd = \"", short, "\""), (1, "the password is ", short, ""),
+        (1, "pwd=", f"left({mixed}, 8 + id % 8)", ""), (1, "password = \"", word, "\""), (1, "postgres://admin:", short, "@db.example/main"),
+        (0, "note: ", word, " of"), (0, "the token was ", word, " by"), (0, "a key ", word, ", and"), (0, "no password here. status: ", word, ""),
+        (0, "name = \"", word, "\""), (0, "version = ", "concat(id % 9, '.', id % 17, '.', id % 23, '-rc', id % 4)", ""),
+        (0, "time: ", "concat(10 + id % 14, ':', 10 + id % 50, ':', 10 + id % 49)", ""), (0, "mail: ", f"concat({word}, '@site.example')", ""),
+        (0, "export ", f"upper(concat(left({letters}, 7), '_SERVICE_', substr({letters}, 9, 6), '_TOKEN'))", "="),
     ]
     made = F.expr("CASE id % {} {} END".format(len(kinds), " ".join(
         f"WHEN {i} THEN named_struct('is_secret', {label}, 'before', {_quoted(before)}, 'candidate', {text}, 'after', {_quoted(after)})"

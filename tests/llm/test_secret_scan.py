@@ -42,6 +42,17 @@ def test_mask_keeps_everything_else(spark, model):
     assert masked[len(TEXTS) - 2].text == TEXTS[-2]
 
 
+def test_short_and_assigned_secrets(spark, model):
+    # made-up credentials
+    hidden = {"login with password: Tr0ub4!dor now": "login with password: <secret> now", f"API_KEY={KEY}": "API_KEY=<secret>",
+              'passwd = "x9$Kq.27@v"': 'passwd = "<secret>"', f"VERY_LONG_SERVICE_ACCESS_TOKEN={KEY}": "VERY_LONG_SERVICE_ACCESS_TOKEN=<secret>",
+              "DB_PASSWORD=pa.55!Word": "DB_PASSWORD=<secret>", "postgres://admin:s3c!Ret9x@db.example/main": "postgres://admin:<secret>@db.example/main"}
+    plain = ["note: everything went well", "the token was stolen by someone", "see https://site.example/pages/about", "starts at time: 10:30:45"]
+    docs = documents(spark, [*hidden, *plain])
+    masked = {r.doc_id: r.text for r in secret_scan.mask(docs, secret_scan.scan(docs, model)).collect()}
+    assert [masked[i] for i in range(len(masked))] == [*hidden.values(), *plain]
+
+
 def test_empty_table(spark, model):
     docs = spark.createDataFrame([], SCHEMA)
     assert secret_scan.mask(docs, secret_scan.scan(docs, model)).count() == 0
