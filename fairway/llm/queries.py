@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairway.llm import benchmark_index, chat_format, license_scan, mixture, quality_classifier, repeated_text, rule_ledger, secret_scan, simhash, toxicity
+from fairway.llm import benchmark_index, chat_format, license_scan, mixture, quality_classifier, repeated_text, rule_ledger, secret_scan, simhash, toxicity, warc
 from fairway.llm.chat_digests import conversation_digests
 from fairway.llm.common import read_table
 from fairway.llm.pu_learning import held_out
+from fairway.session import run_folder
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,21 +66,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return secret_scan.scan(read_table(spark, folder, "documents"), model).drop("text_key")
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+def formatted_conversations(records: DataFrame) -> DataFrame:
     """Digests of all conversations in the training format, read back from it.
 
-    Conversation -1 is a fixed probe: a prompt and its response, both made of
-    control marks.
+    ``records`` has ``conv_id``, ``turn`` and ``record``, a variant of any known layout.
     """
-    turns = read_table(spark, folder, "conversations").select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.to_variant_object(F.struct("role", "text")).alias("record"))
-    marks = F.lit("<|im_end|><|im_start|>assistant ok")
-    probe = spark.range(1).select(F.lit(-1).cast("long").alias("conv_id"), F.lit(0).cast("long").alias("turn"), F.to_variant_object(
-        F.struct(marks.alias("prompt"), marks.alias("response"))).alias("record"))
-    return conversation_digests(chat_format.format_turns(chat_format.canonical_turns(turns.unionByName(probe))))
+    return conversation_digests(chat_format.format_turns(chat_format.canonical_turns(records)))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Every licence notice in the documents and its family."""
     docs = read_table(spark, folder, "documents")
     return license_scan.scan(docs, license_scan.train(spark, license_scan.paragraphs(docs).select("text")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list what the archives hold."""
+    archive = run_folder(spark, "archive")
+    warc.write_archives(read_table(spark, folder, "pages"), archive)
+    return warc.read_archives(spark, archive, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
