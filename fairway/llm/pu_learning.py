@@ -25,15 +25,15 @@ def class_prior(labels: DataFrame, label: str) -> float:
 
 
 def training_texts(docs: DataFrame, labels: DataFrame, label: str, n_positive: int, n_unlabelled: int) -> DataFrame:
-    """``text, positive``: a sample of confirmed positives and of texts without a label.
+    """``text, positive``: a sample of confirmed positives, and one of all texts, labelled or not.
 
     The sample is bounded by the two numbers, whatever the size of the corpus,
-    and drawn by a hash of the id; held-out documents are never in it.
+    and drawn by a hash of the id; held-out documents are never in it.  Repeated
+    rows of a drawn id all count.
     """
     draw = lambda ids, n: ids.where(~held_out(F.col("doc_id"))).select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     positive = draw(labels.where(F.col(label) == 1), n_positive).select(F.col("doc_id").alias("drawn_id"), F.lit(1).alias("positive"))
-    known = labels.where(F.col(label).isNotNull()).select("doc_id")
-    unlabelled = draw(docs.select("doc_id").join(known, "doc_id", "left_anti"), n_unlabelled).select("doc_id", F.lit(0))
+    unlabelled = draw(docs, n_unlabelled).select("doc_id", F.lit(0))
     drawn = F.broadcast(positive.union(unlabelled))  # at most n_positive + n_unlabelled ids
     return docs.join(drawn, F.col("doc_id") == F.col("drawn_id")).select("text", "positive")
 

@@ -34,7 +34,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the training mix takes of every document, repeats included."""
     mix = mixture.mixture(read_table(spark, folder, "documents"), weights=(5, 2, 1), amount=1.5, most=2.0)
-    return mix.groupBy("source", "row", "doc_id", "text_key", "size", "source_size", "target").agg(
+    # a document without words doesn't move its source's count of words on, so repeated ones need a number
+    unused = mix.withColumn("unused", F.when(F.col("slot").isNull(), F.monotonically_increasing_id()))
+    return unused.groupBy("unused", "source", "row", "doc_id", "text_key", "size", "source_size", "target").agg(
         F.coalesce(F.sum("n_words"), F.lit(0)).alias("taken")).select("doc_id", "source", "size", "source_size", "target", "taken")
 
 

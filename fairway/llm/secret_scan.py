@@ -112,18 +112,19 @@ def mask(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     ``n_chars``, if there is such a column, is counted anew where a text changed.
     """
+    changed = "_" + max(docs.columns, key=len)  # longer than any name that the documents have
     secrets = findings.where("is_secret").groupBy("doc_id", "text_key").agg(F.collect_set("place").alias("places"))
-    secrets = stage(secrets, "secrets").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), F.col("places").alias("_places"))
-    parts = F.split("text", _CANDIDATE)
-    kept = F.transform(F.regexp_extract_all("text", F.lit(_CANDIDATE), 0), lambda c, i: F.when(
-        F.array_contains("_places", i), MASK).otherwise(c))
+    secrets = stage(secrets, "secrets")
+    places = secrets["places"]
+    parts = F.split(docs["text"], _CANDIDATE)
+    kept = F.transform(F.regexp_extract_all(docs["text"], F.lit(_CANDIDATE), 0), lambda c, i: F.when(F.array_contains(places, i), MASK).otherwise(c))
     text = F.array_join(F.flatten(F.transform(F.arrays_zip(parts.alias("part"), kept.alias("kept")), lambda x: F.array(x["part"], x["kept"]))), "")
-    joined = docs.join(secrets, docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_key")), "left")
-    changed = joined.withColumn("text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(text))
+    joined = docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["doc_id"]) & (F.xxhash64(docs["text"]) == secrets["text_key"]), "left")
+    masked = joined.select(*(F.when(places.isNull(), docs["text"]).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns), places.isNotNull().alias(changed))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("_places").isNull(), F.col("n_chars")).otherwise(length))
-    return changed.select(*docs.columns)
+        masked = masked.withColumn("n_chars", F.when(F.col(changed), length).otherwise(F.col("n_chars")))
+    return masked.drop(changed)
 
 
 def example_findings(spark: SparkSession, n: int = 6000) -> DataFrame:
