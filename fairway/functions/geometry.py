@@ -18,6 +18,11 @@ def planar_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the zone of the session."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def is_number(col: Column | str) -> Column:
     """True when a double is present and not NaN."""
     c = F.col(col) if isinstance(col, str) else col

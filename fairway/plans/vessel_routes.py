@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairway.functions.geometry import utc_day
 from fairway.operators import matching as M
 from fairway.operators.fixes import complete_fixes, located_waypoints
 from fairway.plans import tables
@@ -52,7 +53,7 @@ def vessel_route(spark: SparkSession, folder: str) -> DataFrame:
 def vessel_route_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Route followed by each vessel on each UTC calendar day."""
     fixes = complete_fixes(tables.reports(spark, folder)).withColumn(
-        "day", F.to_date("date_time_utc"))
+        "day", utc_day(F.col("date_time_utc")))
     res = follow_routes(fixes, tables.waypoints(spark, folder), keys=["day"])
     return res.select("mmsi", "day", "route_name", "votes")
 

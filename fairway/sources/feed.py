@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 FEED_SEP = ";"
 FEED_FIELDS = 11
 HEADER_FIRST_FIELD = "mmsi"
-FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Times are UTC whatever the zone of the session, so a Z is put behind them.
+FEED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ssX"
 
 # Field shapes: ASCII digits for the vessel id, the fixed time layout, and a
 # plain decimal (optional minus, digits, optional fraction) for coordinates.
@@ -49,7 +50,7 @@ def typed_mmsi(text: Column) -> Column:
 
 def typed_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN),
-                  F.try_to_timestamp(text, F.lit(FEED_TIME_FORMAT)))
+                  F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(FEED_TIME_FORMAT)))
 
 
 def typed_decimal(text: Column) -> Column:

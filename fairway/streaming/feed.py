@@ -33,7 +33,7 @@ def feed_file_stream(spark: SparkSession, folder: str, max_files: int = 1) -> Da
            .text(folder, wholetext=True, pathGlobFilter=FEED_GLOB))
     files = raw.select(
         F.concat(F.lit(base + "/"), F.col("_metadata.file_name")).alias("file_name"),
-        F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("_lines"))
+        F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1).alias("_lines"))
     return files.select("file_name", F.posexplode("_lines").alias("_pos", "line")).select(
         "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
