@@ -44,7 +44,7 @@ BROADCAST_LIMIT = 4_000_000
 CATALOG_LIMIT = 200_000
 
 
-def _bin(col: Column, size: float) -> Column:
+def bin_of(col: Column, size: float) -> Column:
     clamped = F.least(F.greatest(col, F.lit(-_BIN_CLAMP)), F.lit(_BIN_CLAMP))
     return F.floor(clamped / F.lit(size))
 
@@ -70,8 +70,8 @@ def candidate_bins(waypoints: DataFrame, bin_size: float, keys: tuple[str, ...]
     """
     fields = [F.col("longitude").alias("x"), F.col("latitude").alias("y"),
               F.col("route_name"), F.col("waypoint_id")]
-    bx = _bin(F.col("longitude"), bin_size)
-    by = _bin(F.col("latitude"), bin_size)
+    bx = bin_of(F.col("longitude"), bin_size)
+    by = bin_of(F.col("latitude"), bin_size)
     return (
         waypoints
         .withColumn("_bx", F.explode(F.sequence(bx - 1, bx + 1)))
@@ -95,8 +95,8 @@ def replica_bins(replicas: DataFrame, bin_size: float) -> DataFrame:
 
 
 def _with_bins(fixes: DataFrame, bin_size: float) -> DataFrame:
-    return (fixes.withColumn("_bx", _bin(F.col("lon"), bin_size))
-                 .withColumn("_by", _bin(F.col("lat"), bin_size)))
+    return (fixes.withColumn("_bx", bin_of(F.col("lon"), bin_size))
+                 .withColumn("_by", bin_of(F.col("lat"), bin_size)))
 
 
 def _scored(cands: Column) -> Column:
@@ -216,6 +216,15 @@ def nearest_waypoint_any(fixes: DataFrame, waypoints: DataFrame,
                   .select(*fixes.columns, "route_name", "waypoint_id", "distance"))
 
 
+def away_from_waypoints(fixes: DataFrame, waypoints: DataFrame, theta: float = DEFAULT_THETA) -> DataFrame:
+    """Fix rows with no located waypoint within ``theta``."""
+    size = theta * BIN_MARGIN
+    cands = candidate_bins(located_waypoints(waypoints), size)
+    joined = _with_bins(fixes, size).join(broadcast_if_small(cands, F.size("cands")), ["_bx", "_by"], "left")
+    near = F.exists("cands", lambda c: planar_distance(F.col("lon"), F.col("lat"), c["x"], c["y"]) <= F.lit(theta))
+    return joined.where(~F.coalesce(near, F.lit(False))).select(*fixes.columns)
+
+
 def route_votes(nearest: DataFrame, keys: list[str]) -> DataFrame:
     """Count the nearest-waypoint rows per ``keys`` and route.
 
@@ -330,8 +339,8 @@ def nearest_route(fixes: DataFrame, waypoints: DataFrame,
         bx, by, c = f"_bx{level}", f"_by{level}", f"_c{level}"
         cands = (candidate_bins(wp, size).withColumnRenamed("cands", c)
                  .withColumnRenamed("_bx", bx).withColumnRenamed("_by", by))
-        joined = (joined.withColumn(bx, _bin(F.col("lon"), size))
-                        .withColumn(by, _bin(F.col("lat"), size)))
+        joined = (joined.withColumn(bx, bin_of(F.col("lon"), size))
+                        .withColumn(by, bin_of(F.col("lat"), size)))
         joined = joined.join(broadcast_if_small(cands, F.size(c)), [bx, by], "left")
         found.append(F.array_min(F.transform(
             _within(_scored(F.col(c)), radius),
