@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fairway.operators import passages
+from fairway.operators import forecasts, passages
+from fairway.operators.areas import staged
 from fairway.operators.fixes import complete_fixes
 from fairway.plans import tables
 from fairway.plans.oracle_sql import FIXES_CTE, WAYPOINTS_CTE, with_ctes
 from fairway.plans.vessel_routes import ROUTE_DEVIATION_SQL, route_deviation
+from fairway.session import run_folder
+
+#: Passages that ended before this time are learned from, and those that began later are forecast.
+FORECAST_FROM = dt.datetime(2026, 3, 22, tzinfo=dt.timezone.utc)
 
 
 def route_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,6 +30,32 @@ def off_route_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return passages.off_route_episodes(route_deviation(spark, folder))
 
 
+def forecast_passages(spark: SparkSession, found: DataFrame, start: dt.datetime, model: str) -> DataFrame:
+    """Learn from the passages that ended before ``start``, save the model, and forecast the later ones.
+
+    Returns ``mmsi, route_name, departed, actual_s, forecast_s, plain_s``.
+    """
+    found, cut = staged(found, "passages"), F.lit(start)
+    forecasts.learn_durations(found.where(F.col("arrived") < cut), model)
+    later = found.where(F.col("departed") >= cut).select("mmsi", "route_name", "departed", F.col("duration_s").alias("actual_s"))
+    return forecasts.forecast_durations(spark, later, model)
+
+
+def forecast_error(rows: DataFrame) -> DataFrame:
+    """Mean error in seconds of the forecasts, and of the plain ones beside them."""
+    off = lambda c: F.avg(F.abs(F.col(c) - F.col("actual_s")))
+    return rows.agg(F.count(F.lit(1)).alias("passages"), off("forecast_s").alias("mean_error_s"), off("plain_s").alias("plain_error_s"))
+
+
+def passage_time_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each passage since 22 March takes, forecast at departure from the passages before."""
+    work = run_folder(spark, "forecast")
+    rows = staged(forecast_passages(spark, route_passages(spark, folder), FORECAST_FROM, f"{work}/model"), "forecasts")
+    forecast_error(rows).write.parquet(f"{work}/error")
+    logging.getLogger(__name__).info("passage forecasts: %s", spark.read.parquet(f"{work}/error").first())
+    return rows.drop("plain_s")
+
+
 # Reference SQL: each call at a route's start with the vessel's next call at either end, if that is at the end.
 ROUTE_PASSAGES_SQL = with_ctes(FIXES_CTE, WAYPOINTS_CTE) + """,
 ends AS (

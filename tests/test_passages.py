@@ -42,3 +42,23 @@ def test_episodes_cross_midnight(spark):
     found = sorted(passages.off_route_episodes(spark.createDataFrame(rows, "mmsi long, date_time_utc timestamp, route_name string, distance double")).collect())
     at = lambda t: (t - START).total_seconds() / 3600 / 9
     assert [(at(r.started), at(r.ended), r.moments, round(r.max_distance, 6), at(r.peak_at)) for r in found] == [(1, 2, 2, 0.2, 1), (5, 7, 3, 0.3, 6)]
+
+
+def test_forecasts_learn_from_the_past_only(spark, tmp_path):
+    day = lambda n: dt.datetime(2026, 3, n)
+    past = [(1, "R", 1, 100.0), (1, "R", 2, 300.0), (2, "R", 3, 600.0), (2, "S", 4, 50.0)]
+    late = [(1, "R", 11, 9999.0), (3, "R", 11, 9999.0), (2, "T", 12, 9999.0), (2, "S", 12, 9999.0)]
+    rows = [(m, r, day(d), day(d) + dt.timedelta(seconds=s), s) for m, r, d, s in past + late] + [(1, "R", day(9), day(11), 172800.0)]
+    found = spark.createDataFrame(rows, "mmsi long, route_name string, departed timestamp, arrived timestamp, duration_s double")
+    told = passage_jobs.forecast_passages(spark, found, day(10), f"{tmp_path}/model")
+    # of vessel 1, two passages of 200 s in the middle count two thirds; the median of route R is 300 s
+    assert {(r.mmsi, r.route_name): (round(r.forecast_s, 6), r.plain_s) for r in told.collect()} == {
+        (1, "R"): (round(700 / 3, 6), 300.0), (3, "R"): (300.0, 300.0), (2, "T"): (200.0, 200.0), (2, "S"): (50.0, 50.0)}
+    nothing = passage_jobs.forecast_passages(spark, found, day(1), f"{tmp_path}/empty").collect()
+    assert len(nothing) == len(rows) and {r.forecast_s for r in nothing} == {None}
+
+
+def test_forecasts_beat_the_plain_one(spark, tmp_path):
+    found = passage_jobs.route_passages(spark, data_dir("sf0.1"))
+    error = passage_jobs.forecast_error(passage_jobs.forecast_passages(spark, found, passage_jobs.FORECAST_FROM, f"{tmp_path}/model")).first()
+    assert error.passages > 500 and error.mean_error_s < 0.7 * error.plain_error_s
