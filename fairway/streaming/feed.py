@@ -22,10 +22,10 @@ from fairway.sources import feed as parse
 FEED_GLOB = "*.csv"
 
 
-def feed_file_stream(spark: SparkSession, folder: str, max_files: int = 1) -> DataFrame:
+def feed_file_stream(spark: SparkSession, folder: str, max_files: int = 1, received: bool = False) -> DataFrame:
     """Stream the ``*.csv`` files of ``folder`` as ``file_name, line_no, line``.
 
-    ``file_name`` is ``<folder name>/<file name>``; the empty text after the
+    ``received`` adds ``received_at``, when the file was last written.  ``file_name`` is ``<folder name>/<file name>``; the empty text after the
     final newline of a file is not a line.
     """
     base = folder.rstrip("/").rsplit("/", 1)[-1]
@@ -33,9 +33,10 @@ def feed_file_stream(spark: SparkSession, folder: str, max_files: int = 1) -> Da
            .text(folder, wholetext=True, pathGlobFilter=FEED_GLOB))
     files = raw.select(
         F.concat(F.lit(base + "/"), F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
         F.split(F.regexp_replace("value", r"\n\z", ""), "\n", -1).alias("_lines"))
-    return files.select("file_name", F.posexplode("_lines").alias("_pos", "line")).select(
-        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    return files.select("file_name", "received_at", F.posexplode("_lines").alias("_pos", "line")).select(
+        "file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", *(["received_at"] if received else []))
 
 
 def socket_line_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
