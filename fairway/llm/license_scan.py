@@ -1,28 +1,25 @@
-"""Licence notices in texts, found by a trained paragraph classifier.
-
-Neighbouring lines that speak of licensing are judged together, as notices are
-often wrapped.  A logistic regression over hashed words and word pairs names the
-licence family of such a passage, or none.  How sure it must be is set on ordinary
-lines it has not learned from.  Notices that resemble no template of a family are
-of family ``unknown``.
+"""Licence notices in texts, found by a trained classifier of sentences.
+
+A logistic regression over words and word pairs gives each sentence of each text a
+probability for every licence family, for a notice of an unknown licence, and for no
+notice at all.  These are calibrated on examples that the classifier has not seen.
+Sentences that run over several lines are put together and judged again.  A family
+is named only if the passage also resembles one of its templates; otherwise the
+licence is ``unknown``.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from itertools import product
 
-from pyspark.ml import PipelineModel, Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fairway.llm.common import bind
-
 #: Usual notices of each licence family.
 TEMPLATES = {
     "Apache": ("Licensed under the Apache License, Version 2.0.",
@@ -37,133 +34,168 @@ TEMPLATES = {
     "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "Creative Commons": ("Licensed under CC BY-NC 4.0.", "Licensed under CC BY-SA 4.0.",
                          "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "All rights reserved": ("All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."),
+    "All rights reserved": ("All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados.",
+                            "Tutti i diritti riservati.", "Todos os direitos reservados.", "Alle rechten voorbehouden.", "Все права защищены.",
+                            "Wszelkie prawa zastrzeżone.", "版权所有", "保留所有权利", "無断転載を禁じます"),
 }
 UNKNOWN = "unknown"
-#: Notices of other licences, and ordinary sentences that use the same words.
-_OTHER_NOTICES = ("Distributed under the Boost Software License.", "Copyright 2020 by the authors.", "This file may not be copied or distributed without written permission.",
-                  "This work has been released into the public domain.", "Use of this software is subject to the license agreement.",
-                  "The software is provided as is, without warranty of any kind, express or implied.")
-_NO_NOTICES = ("She lost her driving license last year.", "The license of the pilot had expired.", "All human rights are protected by law.", "All seats were reserved.",
-               "He asked for permission to leave the room.", "A general work of the public library.", "They sold the rights to the film.", "The license was taken from him.")
 FAMILIES = (None, *TEMPLATES, UNKNOWN)
-#: Any notice has one of these in it, whatever the case.
-_SUBJECT = ("licen", "copyright", "copyleft", "©", "(c)", "rights", "permission", "permitted", "redistribut", "public domain", "warrant", "creative commons",
-            "cc by", "cc-by", "cc0", "gpl", "gnu", "bsd", "apache", "mozilla", "proprietary", "lizenz", "urheber", "rechte vorbehalten", "gemeinfrei", "droits",
-            "domaine public", "derechos", "dominio público")
-#: Phrases that grant or reserve rights, whatever the licence.
-_STATEMENT = (r"(?iu)\b(licensed|licenced|released|distributed|available|published|provided|covered)\s+(\w+\s+)?(under|by)\b[^.]{0,80}\blicen[cs]e"
-              r"|\blicen[cs]ed\s+(under|to)\b|\bterms\s+of\b[^.]{0,80}\blicen[cs]e|licen[cs]e(-identifier)?\s*:\s*\S|\bsubject\s+to\b[^.]{0,80}\blicen[cs]e"
-              r"|(copyright|©|\(c\))\W*(\(c\)|©)?\W*(by\b|\d{4})|©\s*\w|all\s+rights\s+reserved|permission\s+is\s+(hereby\s+)?(granted|given)"
-              r"|\b(not|only|freely)\s+be\s+(used|copied|reproduced|modified|distributed|redistributed)\b|(in|into|to)\s+the\s+public\s+domain|without\s+(any\s+)?warrant"
-              r"|unter\s+(der|einer)\b[^.]{0,80}lizenz|sous\s+(la\s+)?licence|bajo\s+(la\s+|una\s+)?licencia|rechte\s+vorbehalten|droits\s+réservés|derechos\s+reservados")
-#: Ordinary paragraphs to learn from, and as many to set the threshold on.
-_ORDINARY = 4000
+
+#: What licences are called, and the sentences in which their names stand.
+_NAMES = {
+    "Apache": ("Apache License, Version 2.0", "Apache-2.0", "Apache 2 license"), "MIT": ("MIT License", "MIT license", "MIT"),
+    "GPL": ("GNU General Public License, version 2", "GNU General Public License", "GPL-3.0-or-later", "GPLv3", "GNU GPL v2"),
+    "BSD": ("BSD 2-Clause License", "BSD-3-Clause", "BSD license"), "MPL": ("Mozilla Public License 2.0", "MPL-2.0"),
+    "Creative Commons": ("CC BY 4.0", "CC BY-NC-ND 3.0", "CC-BY-SA-4.0", "Creative Commons license", "CC0 1.0"),
+    UNKNOWN: ("GNU Lesser General Public License", "LGPL-3.0", "GNU Affero General Public License", "Boost Software License", "Eclipse Public License",
+              "ISC License", "Artistic License 2.0", "zlib license", "European Union Public Licence", "SIL Open Font License", "Open Database License",
+              "license agreement", "licence that comes with it"),
+}
+_GRANTS = ("Licensed under the {}.", "Released under {}", "This work is licensed under the {}.", "distributed under the terms of the {}", "SPDX-License-Identifier: {}",
+           "License: {}", "The {} applies to this file.", "This library is available under the {}.", "Use of this software is subject to the {}.",
+           "You may use this package under the {}.", "Published under a {}.", "Veröffentlicht unter der {}.", "Publié sous licence {}.", "Publicado bajo la licencia {}.",
+           "{} applies to all files here")
+#: Notices that name no licence.
+_STATEMENTS = ("Copyright 2021 by the authors.", "Copyright (c) 2011-2014 The Example Company", "© 2019 Example Ltd", "Copyright © 2003 Example Press", "(c) 1999 The Authors",
+               "This file may not be copied or distributed without written permission.", "No part of this book may be reproduced without permission of the publisher.",
+               "You may copy and share this text for private purposes only.", "You may not use this file for commercial purposes.", "Free for non-commercial use only.",
+               "For personal, non-commercial use only.", "Commercial use is prohibited.", "This work has been released into the public domain.", "This text is in the public domain.",
+               "Dieses Werk ist gemeinfrei.", "Permission is granted to copy and distribute verbatim copies of this document.", "Redistribution is not permitted.",
+               "The software is provided as is, without warranty of any kind, express or implied.", "This document is confidential and proprietary.",
+               "You are free to share and adapt this material with attribution.")
+#: Ordinary sentences that use the same words, put together from their parts.
+_ORDINARY = (
+    (("She", "The driver", "His lawyer", "A court", "The city", "Our old neighbour", "The newspaper", "Nobody"),
+     ("lost", "renewed", "talked about", "won", "wrote about", "changed", "was asked for", "published a story on"),
+     ("the driving license last year.", "a fishing licence.", "the copyright case of 2018.", "a copyright dispute between two singers.", "all human rights.",
+      "the rights of the workers.", "the rights to the film in 2020.", "permission to leave the room.", "the terms of the hunting licence.", "the terms of the contract.",
+      "the general public.", "a public library.", "the free software.", "a warranty for the car.", "the version of the story.", "a seat that was reserved.", "the license plate.")),
+    (("The permission", "The fishing licence", "The driving license", "The copyright", "The warranty", "The patent", "Her work permit"),
+     ("was refused", "expired", "ended", "was taken away", "was given", "was questioned"), ("last week.", "by the council.", "by a judge.", "in the end.", "too late.")),
+    (("They have", "You have", "We had", "The people have"), ("all rights", "every right", "the right", "no right", "all the rights"),
+     ("to complain.", "to know.", "to vote.", "to be here.", "to be proud of it.", "that they need.")),
+)
+#: Most ordinary sentences of the corpus to learn from.
+SAMPLE = 10_000
 
 
 @dataclass(frozen=True)
 class LicenseModel:
     classifier: PipelineModel
-    threshold: float
+    slope: float
+    offset: float
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, text``: the lines with a word of every whole text, counted from 0."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
-    return lines.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    """``row, doc_id, paragraph, sentence, text``: every sentence of every whole text.
+
+    ``row`` tells the rows of ``docs`` apart, ``paragraph`` is the number of the
+    line and ``sentence`` that within the line, both counted from 0.
+    """
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")  # numbered before they are cut
+    lines = rows.select("row", "doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
+    sentences = lines.select("row", "doc_id", "paragraph", F.posexplode(F.split("line", r"(?<=[.!?])\s+(?=\p{Lu})")).alias("sentence", "text"))
+    return sentences.where(F.col("text").rlike(r"[\p{L}©]"))
 
 
-def _terms(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\d]+", " ")), " ")
+def _words(text: Column) -> Column:
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\d©]+", " ")), " ")
 
 
 def _described(rows: DataFrame) -> DataFrame:
-    """Add words, and pairs of neighbouring words, as one list."""
-    pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
-    return rows.withColumn("words", _terms(F.col("text"))).withColumn("terms", F.concat("words", F.filter(pairs, lambda p: p.isNotNull())))
+    """Add the words with a mark at both ends, and the pairs of neighbours, as one list."""
+    marked = rows.withColumn("_words", F.concat(F.array(F.lit("^")), _words(F.col("text")), F.array(F.lit("$"))))
+    pairs = F.zip_with(F.slice("_words", F.lit(1), F.size("_words") - 1), F.slice("_words", F.lit(2), F.size("_words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    return marked.withColumn("terms", F.concat("_words", pairs)).drop("_words")
 
 
-def _likeness(words: Column) -> Column:
-    """For each family, the largest share of a template's words that a paragraph has."""
-    of = lambda t: F.size(F.array_intersect(words, _terms(F.lit(t)))) / F.size(F.array_distinct(_terms(F.lit(t))))
+def _likeness(text: Column) -> Column:
+    """For each family, the largest share of a template's words that a passage has."""
+    words = _words(text)
+    of = lambda t: F.size(F.array_intersect(words, _words(F.lit(t)))) / F.size(F.array_distinct(_words(F.lit(t))))
     return F.array(F.lit(0.0), *(F.array_max(F.array(*map(of, texts))) for texts in TEMPLATES.values()))
 
 
-def _speaks_of_licensing(text: Column) -> Column:
-    return F.exists(F.array(F.lower(text)), lambda low: reduce(or_, map(low.contains, _SUBJECT)))
-
+def example_notices() -> list[tuple[str, str | None]]:
+    """Made-up sentences with their family: notices, and ordinary sentences of the same words."""
+    named = [(grant.format(name), family) for family, names in _NAMES.items() for name in names for grant in _GRANTS]
+    whole = [(t, family) for family, texts in TEMPLATES.items() for t in texts] + [(t, UNKNOWN) for t in _STATEMENTS]
+    # parts of long notices, as they stand on the lines of a wrapped text
+    parts = [(" ".join(words[at:at + 9]), family) for t, family in whole if len(words := t.split()) > 9 for at in range(0, len(words) - 4, 4)]
+    return named + (whole + parts) * 4 + [(" ".join(words), None) for parts in _ORDINARY for words in product(*parts)]
 
-def _templates_words() -> list[str]:
-    texts = [t for family in TEMPLATES.values() for t in family]
-    return sorted({w for t in (*texts, *_OTHER_NOTICES) for w in re.findall(r"[^\W_]+", t.lower())})
 
+def train(spark: SparkSession, ordinary: DataFrame, sample: int = SAMPLE) -> LicenseModel:
+    """Fit the classifier on example notices and on a bounded sample of the corpus's own sentences.
 
-def passages(docs: DataFrame, least_likeness: float = 0.6) -> DataFrame:
-    """``doc_id, paragraph, text``: the lines of every whole text that speak of licensing.
-
-    ``paragraph`` is the first line's number, counted from 0.  Lines that are parts
-    of a notice are joined with their neighbours; one that resembles a whole notice
-    begins a passage, and ends it unless its sentence goes on.
+    ``ordinary`` has ``text``.  Equal sentences count once, and those that resemble a
+    template are not taken for ordinary.  One example in four calibrates the
+    probability that a sentence is a notice.
     """
-    known = F.array(*map(F.lit, _templates_words()))
-
-    def kind(line: Column) -> Column:
-        """0: ordinary, 1: part of a notice, 2: a notice whose sentence goes on, 3: a notice."""
-        about = _speaks_of_licensing(line)
-        return bind(_terms(line), lambda words: F.when(
-            about & (F.array_max(_likeness(words)) >= least_likeness), F.when(line.rlike(r"[.!?;:][^\p{L}\d]*$"), 3).otherwise(2)
-        ).when(about | (F.size(F.array_except(words, known)) <= 0.2 * F.size(F.array_distinct(words))), 1).otherwise(0))
-
-    def places(kinds: Column) -> Column:
-        follows = lambda i: (F.get(kinds, i) == 1) & F.coalesce(F.get(kinds, i - 1).isin(1, 2), F.lit(False))
-        numbers = F.sequence(F.lit(0), F.size(kinds) - 1)
-        first = F.filter(numbers, lambda i: (F.get(kinds, i) > 0) & ~follows(i))
-        last = F.filter(numbers, lambda i: (F.get(kinds, i) > 0) & ~F.coalesce(follows(i + 1), F.lit(False)))
-        return F.arrays_zip(first.alias("first"), last.alias("last"))
-
-    lines = docs.where(_speaks_of_licensing(F.col("text"))).select("doc_id", F.split("text", "\n").alias("lines"))
-    found = lines.select("doc_id", "lines", F.explode(bind(F.transform("lines", kind), places)).alias("at"))
-    text = F.array_join(F.slice("lines", F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + 1), "\n")
-    return found.select("doc_id", F.col("at.first").alias("paragraph"), text.alias("text")).where(_speaks_of_licensing(F.col("text")))
-
-
-def train(spark: SparkSession, ordinary: DataFrame, false_alarms: float = 0.001) -> LicenseModel:
-    """Fit the classifier on the templates and on a bounded number of ordinary paragraphs.
-
-    Of those, half set the threshold: at most a share of ``false_alarms`` of them
-    reach it.  Paragraphs that resemble a template are not taken for ordinary.
+    examples = spark.createDataFrame([(t, float(FAMILIES.index(f))) for t, f in example_notices()], "text string, label double")
+    place = F.shiftrightunsigned(F.xxhash64("text"), 32)  # 32 bits
+    n = ordinary.count()
+    drawn = ordinary.where(place < int(min(1, 4 * sample / max(n, 1)) * (1 << 32))).select("text").distinct().orderBy(place, "text").limit(sample)
+    drawn = drawn.where(F.array_max(_likeness(F.col("text"))) < 0.5).select("text", F.lit(0.0).alias("label"))
+    part = lambda seed, n: F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(n))
+    # half of the sample only helps to find notices in the other half, which are not ordinary
+    rows = examples.withColumn("kind", F.lit("example")).unionByName(drawn.withColumn("kind", F.when(part(2, 2) == 0, "helper").otherwise("ordinary")))
+    rows = _described(rows.withColumn("part", part(1, 4)).coalesce(4))
+    terms = CountVectorizer(inputCol="terms", outputCol="features", minDF=2, vocabSize=1 << 15, binary=True).fit(rows)
+    described = terms.transform(rows).drop("terms", "text").cache()
+    helper = LogisticRegression(regParam=1e-4, maxIter=30, labelCol="any").fit(
+        described.where("kind != 'ordinary'").withColumn("any", (F.col("label") > 0).cast("double")))
+    told = helper.transform(described.where("kind != 'helper'")).where("kind = 'example' OR prediction = 0").select("features", "label", "part")
+    fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50).fit(told.where("part > 0"))
+    unseen = fitted.transform(told.where("part = 0")).select(_odds(F.col("probability")).alias("odds"), (F.col("label") > 0).cast("double").alias("label"))
+    scale = LogisticRegression(regParam=1e-3).fit(VectorAssembler(inputCols=["odds"], outputCol="features").transform(unseen))
+    described.unpersist()
+    return LicenseModel(PipelineModel([terms, fitted]), float(scale.coefficients[0]), float(scale.intercept))
+
+
+def _odds(probability: Column) -> Column:
+    """Log odds that a sentence is a notice, of any family."""
+    none = F.greatest(F.lit(1e-12), vector_to_array(probability)[0])
+    return F.log(F.greatest(F.lit(1e-12), 1 - none) / none)
+
+
+def _judged(rows: DataFrame, model: LicenseModel) -> DataFrame:
+    """Add ``p`` (one probability a family, as the classifier gives them) and the calibrated ``notice``."""
+    found = model.classifier.transform(_described(rows))
+    notice = 1 / (1 + F.exp(-(model.slope * _odds(F.col("probability")) + model.offset)))
+    return found.select(*rows.columns, vector_to_array("probability").alias("p"), notice.alias("notice"))
+
+
+def passages(docs: DataFrame, model: LicenseModel, least: float = 0.3, least_likeness: float = 0.6) -> DataFrame:
+    """``doc_id, paragraph, text``: sentences that may be notices, put together over line ends.
+
+    A sentence goes on with the next line if it has no end of its own and the next
+    line may be part of a notice, but not if that line resembles a whole one.
     """
-    examples = TEMPLATES | {UNKNOWN: _OTHER_NOTICES, None: _NO_NOTICES}
-    notices = spark.createDataFrame([(t, float(i)) for i, family in enumerate(FAMILIES) for t in examples[family]], "text string, label double")
-    # each notice as it stands, with words around it, and without its first words
-    around = F.explode(F.array(F.col("text"), F.concat(F.lit("note: "), "text", F.lit(" see the file for details")),
-                               F.regexp_replace("text", r"^\w+ \w+ ", ""), F.upper("text")))
-    notices = notices.select(around.alias("text"), "label").withColumn("weight", F.lit(50.0))
-    sample = ordinary.orderBy(F.xxhash64("text"), "text").limit(2 * _ORDINARY).withColumn("words", _terms(F.col("text")))
-    sample = sample.where((F.array_max(_likeness(F.col("words"))) < 0.5) & ~F.col("text").rlike(_STATEMENT)).select("text", F.lit(0.0).alias("label"), F.lit(1.0).alias("weight"))
-    half = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2))
-    classifier = Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
-        LogisticRegression(family="multinomial", weightCol="weight", regParam=0.001, maxIter=40),
-    ]).fit(_described(notices.union(sample.where(half == 0))))
-    alarm = 1 - vector_to_array("probability")[0]
-    reached = classifier.transform(_described(sample.where(half == 1))).agg(F.percentile(alarm, F.lit(1 - false_alarms))).first()[0]
-    return LicenseModel(classifier, max(0.5, reached or 0.0))
-
-
-def scan(docs: DataFrame, model: LicenseModel, least_likeness: float = 0.6) -> DataFrame:
+    likely = _judged(paragraphs(docs), model).where(F.col("notice") >= least).drop("p", "notice")
+    order = Window.partitionBy("row").orderBy("paragraph", "sentence")
+    before = F.lag(F.struct("paragraph", "text")).over(order)
+    goes_on = (before["paragraph"] == F.col("paragraph") - 1) & (F.col("sentence") == 0) & ~before["text"].rlike(r"[.!?][^\p{L}\d]*$") & (
+        F.array_max(_likeness(F.col("text"))) < least_likeness)
+    numbered = likely.withColumn("_new", F.when(F.coalesce(goes_on, F.lit(False)), 0).otherwise(1)).withColumn("_passage", F.sum("_new").over(order))
+    parts = F.array_sort(F.collect_list(F.struct("paragraph", "sentence", "text")))
+    return numbered.groupBy("row", "doc_id", "_passage").agg(parts.alias("parts")).select(
+        "doc_id", F.col("parts")[0]["paragraph"].alias("paragraph"), F.array_join("parts.text", "\n").alias("text"))
+
+
+def scan(docs: DataFrame, model: LicenseModel, least: float = 0.5, least_likeness: float = 0.6) -> DataFrame:
     """``doc_id, paragraph, family, probability, likeness, text`` of every licence notice.
 
-    ``paragraph`` is the number of the notice's first line.  A passage that has all
-    words of several families' templates has a row for each.  Null and empty texts
-    have none; repeated rows are scanned each; other columns are ignored.
+    ``paragraph`` is the number of the notice's first line, and ``probability`` that
+    of its being a notice, at least ``least``.  A passage that has all words of
+    several families' templates has a row for each.  Null and empty texts have none;
+    repeated rows are scanned each; other columns are ignored.
     """
-    judged = model.classifier.transform(_described(passages(docs, least_likeness))).withColumn("p", vector_to_array("probability"))
-    found = judged.where((1 - F.col("p")[0] > model.threshold) | F.col("text").rlike(_STATEMENT)).withColumn("like", _likeness(F.col("words")))
-    likeliest = F.array_position("p", F.array_max(F.slice("p", 2, len(TEMPLATES)))) - 1
+    found = _judged(passages(docs, model, least_likeness=least_likeness), model).where(F.col("notice") >= least).withColumn("like", _likeness(F.col("text")))
+    families = F.slice("p", 2, len(TEMPLATES))
     numbers = F.filter(F.sequence(F.lit(1), F.lit(len(TEMPLATES))), lambda i: (F.get("like", i) >= 1) | (
-        (i == F.col("likeliest")) & (F.get("like", i) >= least_likeness)))
-    found = found.withColumn("likeliest", likeliest).withColumn("numbers", numbers)
+        (i == F.array_position(families, F.array_max(families))) & (F.get("like", i) >= least_likeness)))
+    found = found.withColumn("numbers", numbers)
     found = found.withColumn("no", F.explode(F.when(F.size("numbers") > 0, F.col("numbers")).otherwise(F.array(F.lit(len(TEMPLATES) + 1)))))
     return found.select("doc_id", "paragraph", F.get(F.array(*map(F.lit, FAMILIES)), F.col("no")).alias("family"),
-                        F.get("p", F.col("no")).alias("probability"), F.coalesce(F.get("like", F.col("no")), F.array_max("like")).alias("likeness"), "text")
+                        F.col("notice").alias("probability"), F.coalesce(F.get("like", F.col("no")), F.array_max("like")).alias("likeness"), "text")

@@ -34,3 +34,20 @@ def test_wrapped_and_other_notices(spark):
     rows = license_scan.scan(docs, model).collect()
     assert {n: sorted(r.family for r in rows if r.doc_id == 300 + i) for i, n in enumerate(notices)} == notices
     assert all(r.doc_id >= 300 for r in rows)
+
+
+def test_notices_that_no_template_has(spark):
+    plain = [" ".join(prose(i, 3 + i % 20)) for i in range(300)]
+    notices = ["GNU Lesser General Public License v2.1 applies to this library.", "You may use this work for non-commercial purposes only.", "版权所有", "Все права защищены.",
+               "SPDX-License-Identifier: EPL-2.0", "Some words come first. This module is released under the Eclipse Public License."]
+    others = ["His copyright 2020 lawsuit made the news.", "Terms of the driving licence changed.", "They have all rights to be angry.", "The permission was denied by the mayor."]
+    docs = documents(spark, [*plain, *notices, *others, None, ""])
+    rows = license_scan.scan(docs, license_scan.train(spark, license_scan.paragraphs(docs).select("text"))).collect()
+    found = {r.doc_id: r.family for r in rows}
+    assert found == {300 + i: "All rights reserved" if i in (2, 3) else "unknown" for i in range(len(notices))} and len(rows) == len(notices)
+
+
+def test_repeated_rows_are_scanned_each(spark):
+    docs = documents(spark, ["Released under the MIT License."] * 3 + [" ".join(prose(i, 9)) for i in range(50)], [None, None, 7, *range(50)])
+    rows = license_scan.scan(docs, license_scan.train(spark, license_scan.paragraphs(docs).select("text"))).collect()
+    assert sorted((str(r.doc_id), r.family) for r in rows) == [("7", "MIT"), ("None", "MIT"), ("None", "MIT")]
