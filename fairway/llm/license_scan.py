@@ -147,7 +147,7 @@ def train(spark: SparkSession, ordinary: DataFrame, sample: int = SAMPLE) -> Lic
         described.where("kind != 'ordinary'").withColumn("any", (F.col("label") > 0).cast("double")))
     told = helper.transform(described.where("kind != 'helper'")).where("kind = 'example' OR prediction = 0").select("features", "label", "part")
     fitted = LogisticRegression(family="multinomial", regParam=1e-4, maxIter=50).fit(told.where("part > 0"))
-    unseen = fitted.transform(told.where("part = 0")).select(_odds(F.col("probability")).alias("odds"), (F.col("label") > 0).cast("double").alias("label"))
+    unseen = fitted.transform(told.where("part = 0")).select(_odds(vector_to_array("probability")).alias("odds"), (F.col("label") > 0).cast("double").alias("label"))
     scale = LogisticRegression(regParam=1e-3).fit(VectorAssembler(inputCols=["odds"], outputCol="features").transform(unseen))
     described.unpersist()
     return LicenseModel(PipelineModel([terms, fitted]), float(scale.coefficients[0]), float(scale.intercept))
@@ -155,15 +155,16 @@ def train(spark: SparkSession, ordinary: DataFrame, sample: int = SAMPLE) -> Lic
 
 def _odds(probability: Column) -> Column:
     """Log odds that a sentence is a notice, of any family."""
-    none = F.greatest(F.lit(1e-12), vector_to_array(probability)[0])
+    none = F.greatest(F.lit(1e-12), probability[0])
     return F.log(F.greatest(F.lit(1e-12), 1 - none) / none)
 
 
 def _judged(rows: DataFrame, model: LicenseModel) -> DataFrame:
     """Add ``p`` (one probability a family, as the classifier gives them) and the calibrated ``notice``."""
-    found = model.classifier.transform(_described(rows))
-    notice = 1 / (1 + F.exp(-(model.slope * _odds(F.col("probability")) + model.offset)))
-    return found.select(*rows.columns, vector_to_array("probability").alias("p"), notice.alias("notice"))
+    # a filter on a plain column would work the classifier out again for each mention; a generator does so once
+    once = F.inline(F.array(F.struct(vector_to_array("probability").alias("p"))))
+    found = model.classifier.transform(_described(rows)).select(*rows.columns, once)
+    return found.withColumn("notice", 1 / (1 + F.exp(-(model.slope * _odds(F.col("p")) + model.offset))))
 
 
 def passages(docs: DataFrame, model: LicenseModel, least: float = 0.3, least_likeness: float = 0.6) -> DataFrame:
