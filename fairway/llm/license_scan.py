@@ -20,6 +20,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fairway.llm.common import stage
+
 #: Usual notices of each licence family.
 TEMPLATES = {
     "Apache": ("Licensed under the Apache License, Version 2.0.",
@@ -136,7 +138,7 @@ def train(spark: SparkSession, ordinary: DataFrame, sample: int = SAMPLE) -> Lic
     place = F.shiftrightunsigned(F.xxhash64("text"), 32)  # 32 bits
     n = ordinary.count()
     drawn = ordinary.where(place < int(min(1, 4 * sample / max(n, 1)) * (1 << 32))).select("text").distinct().orderBy(place, "text").limit(sample)
-    drawn = drawn.where(F.array_max(_likeness(F.col("text"))) < 0.5).select("text", F.lit(0.0).alias("label"))
+    drawn = stage(drawn.where(F.array_max(_likeness(F.col("text"))) < 0.5).select("text", F.lit(0.0).alias("label")), "ordinary")
     part = lambda seed, n: F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(n))
     # half of the sample only helps to find notices in the other half, which are not ordinary
     rows = examples.withColumn("kind", F.lit("example")).unionByName(drawn.withColumn("kind", F.when(part(2, 2) == 0, "helper").otherwise("ordinary")))
