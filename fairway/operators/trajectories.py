@@ -142,10 +142,11 @@ def comparison_count(pairs: DataFrame) -> DataFrame:
     return pairs.agg(F.count(F.lit(1)).alias("comparisons"))
 
 
-def _batch_starts(span: int, key: str):
+def _walk_batches(span: int, key: str):
     """Walk the sorted times of each key, from one batch start to the next."""
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current = start = None
+        number = -1
         for part in parts:
             if not len(part):
                 continue
@@ -153,36 +154,48 @@ def _batch_starts(span: int, key: str):
             edges = np.flatnonzero(keys[1:] != keys[:-1]) + 1
             for a, b in zip([0, *edges], [*edges, len(part)], strict=True):
                 if keys[a] != current:
-                    current, start = keys[a], None
+                    current, start, number = keys[a], None, -1
                 own = times[a:b]
                 i = 0 if start is None else np.searchsorted(own, start + span)
                 while i < len(own):
-                    start = own[i]
-                    found.append((current, start))
+                    start, number = own[i], number + 1
+                    found.append((current, start, number))
                     i = np.searchsorted(own, start + span)
-            yield pd.DataFrame(found, columns=[key, "at"])
+            yield pd.DataFrame(found, columns=[key, "at", "batch_no"])
     return run
 
 
-def batch_anchors(reports: DataFrame, minutes: int = BATCH_MINUTES, key: str = "mmsi"
-                  ) -> DataFrame:
-    """Start times (epoch microseconds) of each key's time batches: ``key, anchors``.
+def _batch_span(minutes: int) -> int:
+    """Microseconds after its start in which a report still joins a batch."""
+    return (minutes + 1) * 60 * 1_000_000
 
-    The first report anchors batch 0; the first later report more than
-    ``minutes`` whole minutes after the current anchor anchors the next batch.
-    The distinct times of a key stream through in order, so only its batch
-    starts, at most one per ``minutes``, are ever held together.
+
+def batch_starts(reports: DataFrame, minutes: int = BATCH_MINUTES, key: str = "mmsi") -> DataFrame:
+    """Start (epoch microseconds) and number of each key's time batches: ``key, at, batch_no``.
+
+    The first report starts batch 0; the first later report more than
+    ``minutes`` whole minutes after the start of the current batch starts the next.
+    The distinct times of a key stream through in order, so no history is held.
     """
-    span = (minutes + 1) * 60 * 1_000_000
     times = reports.select(key, F.unix_micros("date_time_utc").alias("at")).dropna().distinct()
-    starts = times.repartition(key).sortWithinPartitions(key, "at").mapInPandas(_batch_starts(span, key), times.schema)
-    return starts.groupBy(key).agg(F.array_sort(F.collect_list("at")).alias("anchors"))
+    schema = f"{key} {times.schema[key].dataType.simpleString()}, at long, batch_no int"
+    return times.repartition(key).sortWithinPartitions(key, "at").mapInPandas(_walk_batches(_batch_span(minutes), key), schema)
 
 
 def time_batches(reports: DataFrame, minutes: int = BATCH_MINUTES, key: str = "mmsi"
                  ) -> DataFrame:
-    """Every report with the number of its time batch (0, 1, 2, ...) within its key."""
-    anchors = broadcast_if_small(batch_anchors(reports, minutes, key), F.size("anchors"))
+    """Every report with the number of its time batch (0, 1, 2, ...) within its key.
+
+    Time is cut into slots as long as a batch can be.  Batches start at least a
+    slot apart, so a report's batch started in its own slot or the one before,
+    and it meets at most two starts.  Reports without a key or time are in no
+    batch and give no row.
+    """
+    span = _batch_span(minutes)
+    slot = F.floor(F.col("_start") / span)
+    starts = (batch_starts(reports, minutes, key).withColumnRenamed("at", "_start")
+              .withColumn("_slot", F.explode(F.array(slot, slot + 1))))
     t = F.unix_micros("date_time_utc")
-    n = F.size(F.filter("anchors", lambda a: a <= t)) - 1
-    return reports.join(anchors, key).withColumn("batch_no", n.cast("int")).drop("anchors")
+    own = (t >= F.col("_start")) & (t < F.col("_start") + span)
+    return (reports.withColumn("_slot", F.floor(t / span)).join(broadcast_if_small(starts), [key, "_slot"])
+            .where(own).select(*reports.columns, "batch_no"))
