@@ -11,9 +11,9 @@ Two plans do the work:
   with its candidates; the nearest candidate is found inside the row with
   higher-order functions.  No fix-waypoint pair is shuffled, and no id is
   needed to group a fix's pairs back together.
-* **No radius.**  A fix looks among the waypoints of its neighbouring bins,
-  then of wider ones.  Only a fix with nothing that close is compared with the
-  whole route catalogue.
+* **No radius.**  A fix looks up the square of the map that it lies in and
+  measures the few waypoints that can be nearest there
+  (:mod:`fairway.operators.nearest_index`).
 
 The candidate side is broadcast only after its size is counted; above the
 limit the join is left to a shuffle join on the bin, where adaptive execution
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from fairway.functions.geometry import planar_distance
 from fairway.operators.fixes import located_waypoints
 from fairway.operators.grid import Grid
+from fairway.operators.nearest_index import SQUARE, nearest_index, squares_of
 
 # Default join radius in degrees (inclusive).
 DEFAULT_THETA = 0.1
@@ -36,12 +37,8 @@ BIN_MARGIN = 1.0 + 1e-6
 # Positions are clamped to this magnitude before binning, so absurd values
 # cannot overflow the bin index; no waypoint lies anywhere near it.
 _BIN_CLAMP = 1e12
-# Side of the first search ring of the radius-free nearest route, in degrees.
-NEAREST_FIRST_RING = 0.01
 # Largest candidate table (array elements) that is broadcast.
 BROADCAST_LIMIT = 4_000_000
-# Largest route catalogue (waypoints) attached to far-off fixes as one array; a larger one is joined.
-CATALOG_LIMIT = 200_000
 
 
 def bin_of(col: Column, size: float) -> Column:
@@ -291,65 +288,30 @@ def route_distances(fixes: DataFrame, waypoints: DataFrame) -> DataFrame:
         nearest_in_points(F.col("pts"), F.col("lon"), F.col("lat")).alias("distance"))
 
 
-def _nearest_over_routes(routes: Column) -> Column:
-    def per_route(r: Column) -> Column:
-        return F.struct(nearest_in_points(r["pts"], F.col("lon"), F.col("lat")).alias("distance"),
-                        r["route_name"].alias("route_name"))
-    return F.array_min(F.transform(routes, per_route))
+def nearest_indexed(fixes: DataFrame, index: DataFrame) -> DataFrame:
+    """For every fix row and key of a :func:`nearest_index`, the nearest waypoint, with no radius.
 
+    Ties go to the lowest route name, then the lowest waypoint id.  Returns the
+    fix columns plus the index's keys and ``distance, route_name, waypoint_id``.
+    """
+    keys = [c for c in index.columns if c not in (*SQUARE, "cands")]
+    listed = fixes.select("*", F.inline(squares_of(F.col("lon"), F.col("lat"))))
+    joined = listed.join(broadcast_if_small(index, F.size("cands")), SQUARE)
+    return joined.select(*fixes.columns, *keys, F.inline(F.array(F.array_min(_scored(F.col("cands"))))))
 
-def _with_farther(searched: DataFrame, waypoints: DataFrame) -> DataFrame:
-    """Fill ``_best`` where the rings found nothing, from the whole catalogue.
 
-    A catalogue of a checked size is attached as one array.  A larger one is
-    joined to the distinct positions that need it, and the least distance of
-    each position is taken before the shuffle.
-    """
-    routes = route_points(waypoints)
-    if (routes.agg(F.sum(F.size("pts"))).first()[0] or 0) <= CATALOG_LIMIT:
-        catalog = routes.agg(F.collect_list(F.struct("route_name", "pts"))).scalar()
-        # lambdas may not hold a subquery themselves
-        return searched.withColumn("_cat", catalog).withColumn(
-            "_best", F.coalesce("_best", _nearest_over_routes(F.col("_cat"))))
-    far = searched.where("_best IS NULL")
-    spots = far.select("lon", "lat").distinct().crossJoin(routes).groupBy("lon", "lat").agg(F.min(F.struct(
-        nearest_in_points(F.col("pts"), F.col("lon"), F.col("lat")).alias("distance"), "route_name")).alias("_far"))
-    found = far.join(spots, ["lon", "lat"], "left").withColumn("_best", F.col("_far")).select(*searched.columns)
-    return searched.where("_best IS NOT NULL").unionByName(found)
-
-
-def nearest_route(fixes: DataFrame, waypoints: DataFrame,
-                  search: float = NEAREST_FIRST_RING, rings: int = 2) -> DataFrame:
-    """The closest route to every fix row, with no radius.
-
-    A fix first looks among the waypoints of its 3 by 3 bins of side
-    ``search``: any waypoint within ``search`` is there, so a hit is the
-    global nearest.  Fixes with nothing that close look again in bins ten
-    times wider (``rings`` levels in all); only fixes with nothing within the
-    widest ring are compared with the whole catalogue.  Small first bins keep
-    the candidate arrays short for the many fixes close to a route.  Ties go
-    to the lowest route name.
+def nearest_route(fixes: DataFrame, waypoints: DataFrame, index: DataFrame | None = None) -> DataFrame:
+    """The closest route to every fix row, with no radius; ties go to the lowest route name.
+
+    Each fix measures only the waypoints that can be nearest where it lies.  Pass
+    the ``index`` of the located waypoints to use it for several sets of fixes.
+    Without any located waypoint, route and distance are null.
     """
-    wp = located_waypoints(waypoints)
-    joined = fixes
-    found = []
-    for level in range(rings):
-        radius = search * (10 ** level)
-        size = radius * BIN_MARGIN
-        bx, by, c = f"_bx{level}", f"_by{level}", f"_c{level}"
-        cands = (candidate_bins(wp, size).withColumnRenamed("cands", c)
-                 .withColumnRenamed("_bx", bx).withColumnRenamed("_by", by))
-        joined = (joined.withColumn(bx, bin_of(F.col("lon"), size))
-                        .withColumn(by, bin_of(F.col("lat"), size)))
-        joined = joined.join(broadcast_if_small(cands, F.size(c)), [bx, by], "left")
-        found.append(F.array_min(F.transform(
-            _within(_scored(F.col(c)), radius),
-            lambda p: F.struct(p["distance"].alias("distance"),
-                               p["route_name"].alias("route_name")))))
-    searched = joined.withColumn("_best", F.coalesce(*found)).select(*fixes.columns, "_best")
-    return (_with_farther(searched, waypoints)
-                  .select(*fixes.columns, F.col("_best.route_name").alias("route_name"),
-                          F.col("_best.distance").alias("distance")))
+    located = located_waypoints(waypoints)
+    if located.isEmpty():
+        return fixes.select("*", F.lit(None).cast("string").alias("route_name"), F.lit(None).cast("double").alias("distance"))
+    found = nearest_indexed(fixes, nearest_index(located) if index is None else index)
+    return found.select(*fixes.columns, "route_name", "distance")
 
 
 def nearest_route_approx(fixes: DataFrame, waypoints: DataFrame,

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from fairway.operators import matching as M
+from fairway.operators.fixes import located_waypoints
+from fairway.operators.nearest_index import nearest_index
 from fairway.streaming.feed import hour_window, run_stream, stream_fixes
 from fairway.streaming.live_table import LiveTable, greatest, replace_groups
 
@@ -40,9 +42,10 @@ def fleet_positions_stream(lines: DataFrame, waypoints: DataFrame, table_path: s
     position.
     """
     table = _positions(lines.sparkSession, table_path)
+    index = nearest_index(located_waypoints(waypoints))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        routed = M.nearest_route(greatest(batch, "mmsi", _LINE), waypoints).persist()
+        routed = M.nearest_route(greatest(batch, "mmsi", _LINE), waypoints, index).persist()
         try:
             table.merge(routed, batch_id, lambda current, new: greatest(current.unionByName(new), "mmsi", _LINE))
         finally:
@@ -58,15 +61,16 @@ def read_positions(spark: SparkSession, table_path: str) -> DataFrame:
     return _positions(spark, table_path).read().drop(*_LINE[1:])
 
 
-def deviations(points: DataFrame, waypoints: DataFrame) -> DataFrame:
+def deviations(points: DataFrame, waypoints: DataFrame, index: DataFrame) -> DataFrame:
     """Distance of every fix to the route that its vessel follows in its window.
 
     ``points`` has ``window_start, mmsi, date_time_utc, lon, lat``; the points of
-    one time are one fix and the nearest of them counts.  Each fix votes for its
-    nearest route, and the vessel follows the one with most votes.
+    one time are one fix and the nearest of them counts.  ``index`` is that of the
+    located waypoints.  Each fix votes for its nearest route, and the vessel
+    follows the one with most votes.
     """
     fix = [*_GROUP, "date_time_utc"]
-    nearest = M.nearest_route(points, waypoints).groupBy(*fix).agg(F.min(F.struct("distance", "route_name")).alias("n"))
+    nearest = M.nearest_route(points, waypoints, index).groupBy(*fix).agg(F.min(F.struct("distance", "route_name")).alias("n"))
     followed = M.dominant_route(M.route_votes(nearest.select(*_GROUP, "n.route_name"), _GROUP), _GROUP).drop("votes")
     routes = M.route_points(waypoints)
     measured = points.join(followed, _GROUP).join(M.broadcast_if_small(routes, F.size("pts")), "route_name")
@@ -91,10 +95,11 @@ def route_deviation_stream(lines: DataFrame, waypoints: DataFrame, table_path: s
     corrected if the vessel turns out to follow another route.
     """
     table = _deviations(lines.sparkSession, table_path)
+    index = nearest_index(located_waypoints(waypoints))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         points = batch.select(*_GROUP, F.inline("points"))
-        rows = deviations(points.persist(), waypoints).persist()
+        rows = deviations(points.persist(), waypoints, index).persist()
         try:
             table.merge(rows, batch_id, replace_groups(_GROUP))
         finally:

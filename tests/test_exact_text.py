@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fairway.operators import matching
+from fairway.operators.fixes import located_waypoints
+from fairway.operators.nearest_index import nearest_index
 from fairway.plans import matching_jobs
 from fairway.sources import csv_io, feed, rtz
 from tests.conftest import data_dir
@@ -35,16 +37,16 @@ def test_route_attributes_keep_their_spaces(spark):
     assert " Plan A " in row.values() and "M/V Long " in row.values()
 
 
-def test_nearest_route_equals_all_pairs_for_any_catalogue(spark, monkeypatch):
+def test_nearest_route_equals_all_pairs_for_any_catalogue(spark):
     points = [("a", 1, 0.0, 0.0), ("b", 1, 0.0, 0.0), ("b", 2, 50.0, 50.0), ("c", 1, -0.005, 0.0), ("d", 1, None, 3.0)]
     waypoints = spark.createDataFrame(points, "route_name string, waypoint_id int, latitude double, longitude double")
     spots = [(0.0, 0.0), (0.001, -0.004), (0.05, 0.0), (40.0, 40.0), (40.0, 40.0), (-170.0, -80.0)]
     fixes = spark.createDataFrame([(i, *s) for i, s in enumerate(spots)], "row_id long, lon double, lat double")
     pairs = matching.distance_matrix(fixes, waypoints).groupBy("row_id").agg(F.min(F.struct("distance", "route_name")).alias("m"))
     expected = {r.row_id: tuple(r.m) for r in pairs.collect()}
-    for limit in (200_000, 0):
-        monkeypatch.setattr(matching, "CATALOG_LIMIT", limit)
-        found = matching.nearest_route(fixes, waypoints).collect()
+    for crowd in (16, 1):
+        index = nearest_index(located_waypoints(waypoints), crowd=crowd)
+        found = matching.nearest_route(fixes, waypoints, index).collect()
         assert {r.row_id: (r.distance, r.route_name) for r in found} == expected and len(found) == len(spots)
 
 
