@@ -65,6 +65,17 @@ def test_kernel_equals_textbook_recurrence():
             assert lcs[k] == lcs_naive(r.tolist(), b.tolist(), 0.05)
 
 
+@pytest.mark.parametrize("measure", ["dtw", "lcs"])
+def test_kernel_takes_many_short_tracks_together(measure):
+    rng = np.random.default_rng(11)
+    (x, y), (ax, ay), lengths = rng.random((2, 700)) * 0.3, rng.random((2, 30)) * 0.3, [10, 0, 5, 15]
+    starts = sorted({1, 2, 512, 699, *rng.integers(1, 700, 150).tolist()})
+    sweep = S.Sweep(ax, ay, lengths, measure)
+    found = [*sweep.add(x, y, starts), sweep.scores()]
+    for scores, a, b in zip(found, [0, *starts], [*starts, 700], strict=True):
+        assert scores.tolist() == elastic_scores(x[a:b], y[a:b], ax, ay, lengths, measure).tolist()
+
+
 def test_kernel_edge_cases():
     one = np.array([0.0]), np.array([0.0])
     empty = np.array([]), np.array([])
