@@ -9,7 +9,8 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, Str
 from fairway.operators import matching as M
 from fairway.operators.fixes import located_waypoints
 from fairway.operators.nearest_index import nearest_index
-from fairway.streaming.feed import hour_window, run_stream, stream_fixes
+from fairway.streaming.feed import run_stream, stream_fixes
+from fairway.streaming.jobs import hour_points
 from fairway.streaming.live_table import LiveTable, greatest, replace_groups
 
 _LINE = ["date_time_utc", "received_at", "file_name", "line_no"]
@@ -106,12 +107,7 @@ def route_deviation_stream(lines: DataFrame, waypoints: DataFrame, table_path: s
             rows.unpersist()
             points.unpersist()
 
-    fixes = stream_fixes(lines, keep=[])
-    if watermark:
-        fixes = fixes.withWatermark("date_time_utc", watermark)
-    groups = fixes.groupBy(hour_window().alias("window_start"), "mmsi").agg(
-        F.collect_set(F.struct("date_time_utc", "lon", "lat")).alias("points"))
-    writer = groups.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = hour_points(lines, watermark).writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     return run_stream(writer, available_now, trigger)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fairway.sources import feed as parse
 from fairway.sources.csv_io import write_replicas
 from fairway.streaming import jobs
-from fairway.streaming.feed import feed_file_stream
+from fairway.streaming.feed import BACKLOG_FILES, feed_file_stream, read_latest
 
 HEADER = "mmsi;imo_nr;length;date_time_utc;lon;lat;sog;cog;true_heading;nav_status;message_nr"
 
@@ -156,3 +156,25 @@ def test_similarity_stream_scores_every_cell(spark):
     assert north[0]["lcs"] == 1.0
     compared = jobs.read_compared(spark, f"{work}/s").groupBy("window_start").agg(F.max("comparisons").alias("n")).collect()
     assert {r["window_start"].hour: r["n"] for r in compared} == {0: 6, 1: 6}
+
+
+def test_backlog_takes_few_triggers(spark):
+    work = tempfile.mkdtemp(prefix="fairway-stream-")
+    os.makedirs(f"{work}/feed")
+    for i in range(60):
+        with open(f"{work}/feed/ais_{i}.csv", "w", encoding="utf-8") as out:
+            out.write(_line(i, "2026-03-01 00:00:05", "0.10", "0.10") + "\n")
+    jobs.ingest_feed(feed_file_stream(spark, f"{work}/feed", BACKLOG_FILES), f"{work}/fixes", f"{work}/ck", available_now=True)
+    assert spark.read.parquet(f"{work}/fixes").count() == 60
+    assert [n for n in os.listdir(f"{work}/ck/commits") if n.isdigit()] == ["0"]
+
+
+def test_latest_versions_are_read_without_shuffling_rows(spark):
+    path = tempfile.mkdtemp(prefix="fairway-stream-")
+    rows = lambda text: spark.createDataFrame(text, "k int, value string")
+    rows([(1, "old"), (1, "older"), (2, "kept"), (None, "old")]).write.parquet(f"{path}/batch_id=0")
+    rows([(1, "new"), (None, "new")]).write.parquet(f"{path}/batch_id=3")
+    latest = read_latest(spark, path, rows([]).schema, ["k"])
+    assert sorted((str(r["k"]), r["value"]) for r in latest.collect()) == [("1", "new"), ("2", "kept"), ("None", "new")]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "rightHint=(strategy=broadcast)" in plan
