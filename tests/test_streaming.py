@@ -169,6 +169,28 @@ def test_backlog_takes_few_triggers(spark):
     assert [n for n in os.listdir(f"{work}/ck/commits") if n.isdigit()] == ["0"]
 
 
+def test_months_of_backlog_take_one_trigger(spark):
+    work = tempfile.mkdtemp(prefix="fairway-stream-")
+    os.makedirs(f"{work}/feed")
+    for i in range(1100):
+        with open(f"{work}/feed/ais_{i}.csv", "w", encoding="utf-8") as out:
+            out.write(_line(i, "2026-03-01 00:00:05", "0.10", "0.10") + "\n")
+    before = spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold")
+    jobs.vessel_counts_stream(feed_file_stream(spark, f"{work}/feed", BACKLOG_FILES), f"{work}/counts", f"{work}/ck", available_now=True)
+    assert jobs.read_counts(spark, f"{work}/counts").count() == 1100
+    assert [n for n in os.listdir(f"{work}/ck/commits") if n.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.objectHashAggregate.sortBased.fallbackThreshold") == before
+
+
+def test_a_line_is_split_and_typed_once(spark):
+    rows = [(_line(7, "2026-03-01 00:00:05", "0.10", "0.20"),), (_line(7, "2026-03-01 00:00:05", "0.10", "0.20") + ";",),
+            (_line(7, "2026-02-30 00:00:05", "0.10", "0.20"),), (_line(7, "2026-03-01 00:00:05", "", "0.20"),), ("mmsi" + ";" * 10,), ("",), (None,)]
+    fixes = parse.parse_fixes(spark.createDataFrame(rows, "line string"), keep=[])
+    assert [(r["mmsi"], r["lon"], r["lat"]) for r in fixes.collect()] == [(7, 0.1, 0.2)]
+    plan = fixes._jdf.queryExecution().optimizedPlan().toString()
+    assert (plan.count("split("), plan.count("gettimestamp(")) == (1, 1)
+
+
 def test_latest_versions_are_read_without_shuffling_rows(spark):
     path = tempfile.mkdtemp(prefix="fairway-stream-")
     rows = lambda text: spark.createDataFrame(text, "k int, value string")
