@@ -239,3 +239,25 @@ def test_scores_hold_across_arrow_batches(spark, few_odd_reports):
     finally:
         spark.conf.set(size, before)
     assert whole
+
+
+def test_kernel_is_sent_no_null_lists(spark, monkeypatch):
+    """Spark goes through the null lists of an Arrow batch after every row, which takes far longer than the scoring."""
+    real = S._kernel
+
+    def checked(*args):
+        score = real(*args)
+
+        def run(batches):
+            def seen():
+                for batch in batches:
+                    assert not any(batch[c].null_count for c in ("ax", "ay", "lengths"))
+                    yield batch
+            yield from score(seen())
+        return run
+
+    monkeypatch.setattr(S, "_kernel", checked)
+    points = spark.createDataFrame([(v, t, t / 10, 50.0) for v in (1, 2) for t in range(3)], "mmsi long, at long, x double, y double")
+    routes = spark.createDataFrame([("A", [(0.0, 50.0), (0.2, 50.0)])], "route_name string, points array<struct<x: double, y: double>>")
+    found = S.score_points(points, ["mmsi"], routes, "lcs").collect()
+    assert {(r.mmsi, r.route_name, r.lcs, r.n_points) for r in found} == {(1, "A", 2.0, 3), (2, "A", 2.0, 3)}
