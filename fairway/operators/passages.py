@@ -12,12 +12,10 @@ from fairway.operators.ordered import with_count_before, with_next
 
 
 def route_ends(waypoints: DataFrame) -> DataFrame:
-    """The located waypoints of lowest and highest id of each route, as ``route_name, is_end, x, y``."""
+    """The located waypoints of lowest and highest id of each route, as ``route_name, start, end`` with ``x`` and ``y`` each."""
     spot = F.struct(F.col("longitude").alias("x"), F.col("latitude").alias("y"))
-    ends = located_waypoints(waypoints).groupBy("route_name").agg(
+    return located_waypoints(waypoints).groupBy("route_name").agg(
         F.min_by(spot, F.struct("waypoint_id", spot)).alias("start"), F.max_by(spot, F.struct("waypoint_id", spot)).alias("end"))
-    kinds = F.array(*(F.struct(F.lit(kind == "end").alias("is_end"), F.col(kind).alias("p")) for kind in ("start", "end")))
-    return ends.select("route_name", F.inline(kinds)).select("route_name", "is_end", "p.x", "p.y")
 
 
 def calls(fixes: DataFrame, waypoints: DataFrame, theta: float = M.DEFAULT_THETA) -> DataFrame:
@@ -27,17 +25,17 @@ def calls(fixes: DataFrame, waypoints: DataFrame, theta: float = M.DEFAULT_THETA
     reach of both ends is at the nearer one, or at the start if both are as near.
     """
     size = theta * M.BIN_MARGIN
-    ends = route_ends(waypoints)
-    cands = M.candidate_bins(ends.select("route_name", F.col("is_end").alias("waypoint_id"), F.col("x").alias("longitude"), F.col("y").alias("latitude")), size)
+    # both ends are listed around each of them, so a fix near one measures both; near both, it is found twice
+    both = F.struct("start", "end").alias("waypoint_id")
+    ends = route_ends(waypoints).select("route_name", both, F.explode(F.array("start", "end")).alias("p"))
+    cands = M.candidate_bins(ends.select("route_name", "waypoint_id", F.col("p.x").alias("longitude"), F.col("p.y").alias("latitude")), size)
     binned = fixes.withColumns({"_bx": M.bin_of(F.col("lon"), size), "_by": M.bin_of(F.col("lat"), size)})
     near = binned.join(M.broadcast_if_small(cands, F.size("cands")), ["_bx", "_by"]).select(
         "mmsi", "date_time_utc", "lon", "lat", F.inline("cands"))
-    distance = planar_distance(F.col("lon"), F.col("lat"), F.col("x"), F.col("y"))
-    close = near.withColumn("distance", distance).where(F.col("distance") <= theta)
-    # of both ends the nearer counts; false sorts before true, so a tie goes to the start
-    at = close.groupBy("mmsi", "route_name", "date_time_utc", "lon", "lat").agg(F.min(F.struct("distance", "waypoint_id")).alias("c"))
-    return at.groupBy("mmsi", "route_name", "date_time_utc").agg(
-        F.bool_or(~F.col("c.waypoint_id")).alias("at_start"), F.bool_or("c.waypoint_id").alias("at_end"))
+    to = lambda end: planar_distance(F.col("lon"), F.col("lat"), F.col(f"waypoint_id.{end}.x"), F.col(f"waypoint_id.{end}.y"))
+    measured = near.select("mmsi", "route_name", "date_time_utc", to("start").alias("s"), to("end").alias("e"))
+    return measured.where((F.col("s") <= theta) | (F.col("e") <= theta)).groupBy("mmsi", "route_name", "date_time_utc").agg(
+        F.bool_or(F.col("s") <= F.col("e")).alias("at_start"), F.bool_or(F.col("e") < F.col("s")).alias("at_end"))
 
 
 def route_passages(fixes: DataFrame, waypoints: DataFrame, theta: float = M.DEFAULT_THETA) -> DataFrame:
@@ -54,12 +52,12 @@ def route_passages(fixes: DataFrame, waypoints: DataFrame, theta: float = M.DEFA
     # fixes meet the passages of their vessel and hour, so no vessel's history is paired with all its passages
     hour = lambda c: F.floor(F.unix_seconds(c) / 3600)
     hours = passages.withColumn("_hour", F.explode(F.sequence(hour(F.col("departed")), hour(F.col("arrived")))))
-    under_way = fixes.select("mmsi", "date_time_utc", "lon", "lat", hour(F.col("date_time_utc")).alias("_hour")).distinct()
+    under_way = fixes.select("mmsi", "date_time_utc", "lon", "lat", hour(F.col("date_time_utc")).alias("_hour"))
     during = under_way.join(hours, ["mmsi", "_hour"]).where(F.col("date_time_utc").between(F.col("departed"), F.col("arrived")))
     routes = M.route_points(waypoints)
     measured = during.join(M.broadcast_if_small(routes, F.size("pts")), "route_name").withColumn(
         "distance", M.nearest_in_points(F.col("pts"), F.col("lon"), F.col("lat")))
-    # a moment may have several positions; summed up per moment first, times need no second look
+    # a moment may have several positions and repeated reports; summed up per moment first, times need no second look
     moments = measured.groupBy("mmsi", "route_name", "departed", "arrived", "date_time_utc").agg(F.max("distance").alias("distance"))
     summed = moments.groupBy("mmsi", "route_name", "departed", "arrived").agg(F.count(F.lit(1)).alias("fixes"), F.max("distance").alias("max_distance"))
     duration = (F.unix_micros("arrived") - F.unix_micros("departed")) / 1_000_000
