@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fairway.functions.geometry import utc_day
 from fairway.operators import matching as M
+from fairway.operators.areas import staged
 from fairway.operators.fixes import complete_fixes, located_waypoints
 from fairway.plans import tables
 from fairway.plans.oracle_sql import FIXES_CTE, WAYPOINTS_CTE, with_ctes
@@ -100,7 +101,8 @@ def route_deviation(spark: SparkSession, folder: str) -> DataFrame:
     wp = located_waypoints(tables.waypoints(spark, folder))
     fixes = complete_fixes(tables.reports(spark, folder)).select(
         "mmsi", "date_time_utc", "lon", "lat")
-    followed = follow_routes(fixes, wp).select("mmsi", "route_name")
+    # broadcast, as a join by vessel would give all reports of a busy ferry to one task
+    followed = M.broadcast_if_small(staged(follow_routes(fixes, wp).select("mmsi", "route_name"), "followed"))
     route_pts = wp.groupBy("route_name").agg(F.collect_list(F.struct(
         F.col("longitude").alias("x"), F.col("latitude").alias("y"))).alias("pts"))
     with_route = fixes.join(followed, "mmsi")

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from fairway.operators import passages
-from fairway.plans import passage_jobs
+from fairway.plans import passage_jobs, vessel_routes
 from tests.conftest import assert_same_as_sql, data_dir
 
 START = dt.datetime(2026, 3, 1)
@@ -62,3 +62,14 @@ def test_forecasts_beat_the_plain_one(spark, tmp_path):
     found = passage_jobs.route_passages(spark, data_dir("sf0.1"))
     error = passage_jobs.forecast_error(passage_jobs.forecast_passages(spark, found, passage_jobs.FORECAST_FROM, f"{tmp_path}/model")).first()
     assert error.passages > 500 and error.mean_error_s < 0.7 * error.plain_error_s
+
+
+def test_a_busy_vessel_is_spread_over_tasks(spark):
+    """Reports meet the route that their vessel follows without being brought together by vessel."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = vessel_routes.route_deviation(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
