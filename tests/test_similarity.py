@@ -92,6 +92,19 @@ def test_kernel_edge_cases():
         elastic_scores(x2, y2, x, y, [3], "dtw")[0]
 
 
+def test_warping_measures_a_shared_waypoint_once():
+    """Two routes over the same three waypoints, there and back, one of them with a stop."""
+    x, y = np.array([0.0, 1.0, 2.0, 2.0, 1.0, 1.0, 0.0]), np.array([0.0, 0.5, 0.0, 0.0, 0.5, 0.5, 0.0])
+    bx, by = np.array([0.1, 1.2, 1.9]), np.array([0.0, 0.4, 0.1])
+    both = S.Sweep(x, y, [3, 4], "dtw")
+    assert len(both.run.ax) == 3 + 1  # and one place for the border
+    both.add(bx, by)
+    alone = [S.Sweep(x[a:b], y[a:b], [b - a], "dtw") for a, b in ((0, 3), (3, 7))]
+    for sweep in alone:
+        sweep.add(bx, by)
+    assert both.scores().tolist() == [sweep.scores()[0] for sweep in alone]
+
+
 def test_lockstep_columns(spark):
     rows = [([(0.0, 0.0), (1.0, 0.0), (5.0, 5.0)], [(0.0, 3.0), (1.0, 4.0)]),
             ([(0.0, 0.0)], [(0.0, 0.0), (9.0, 9.0)])]
