stream_route_deviation: update the state once a batch

Symptom: Every batch loaded and saved the state of its hours and vessels four times and searched the nearest routes again for the result.
Evidence: The persisted points and rows were each found once in a plan that reads them twice; the second copy was worked out from the feed's shuffled lines, 476,944 rows read from 238,472 in two stages each.
Fix: The batch reaches the job with its hour and vessel in a struct, so both copies match what is persisted; the points are then shuffled once by hour and vessel. Existing checkpoints can be continued.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 903 -> 666 s, shuffle 0.39 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.58 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 307 -> 307 MB; at 6 GB of input CPU 3160 -> 1765 s, shuffle 2.24 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.34 -> 3.32 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 326 -> 326 MB; with hot keys, at 1 GB of input CPU 946 -> 668 s, shuffle 0.39 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.58 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 307 -> 307 MB.

@@ -99,7 +99,7 @@ def route_deviation_stream(lines: DataFrame, waypoints: DataFrame, table_path: s
     index = nearest_index(located_waypoints(waypoints))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        points = batch.select(*_GROUP, F.inline("points"))
+        points = batch.select("group.*", F.inline("points")).repartition(*_GROUP)
         rows = deviations(points.persist(), waypoints, index).persist()
         try:
             table.merge(rows, batch_id, replace_groups(_GROUP))
@@ -107,7 +107,10 @@ def route_deviation_stream(lines: DataFrame, waypoints: DataFrame, table_path: s
             rows.unpersist()
             points.unpersist()
 
-    writer = hour_points(lines, watermark).writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
+    # A plan that reads a persisted batch twice finds it only once if Spark knows the columns by which the batch is partitioned,
+    # and updates the state again for the second copy.  Inside a struct it doesn't know them.
+    groups = hour_points(lines, watermark).select(F.struct(*_GROUP).alias("group"), "points")
+    writer = groups.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     return run_stream(writer, available_now, trigger)
 
 

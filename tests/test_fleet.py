@@ -60,6 +60,14 @@ def test_deviation_is_corrected(spark, tmp_path):
     assert run() == {(1, "10:00"): ("N", 0.9), (1, "10:20"): ("N", 0.2), (1, "10:40"): ("N", 0.05), (1, "11:00"): ("S", 0.1), (2, "10:00"): ("N", 0.5)}
 
 
+def test_deviation_updates_its_state_once_a_batch(spark, tmp_path):
+    feed = f"{tmp_path}/feed"
+    _deliver(feed, 1, [(1, "10:00:00", 0, 0.1), (1, "10:10:00", 0, 0.2), (1, "11:00:00", 0, 0.1), (2, "10:00:00", 0, 0.5)])
+    query = fleet.route_deviation_stream(feed_file_stream(spark, feed), _waypoints(spark), f"{tmp_path}/t", f"{tmp_path}/ck", available_now=True)
+    updated = [state.numRowsUpdated for progress in query.recentProgress for state in progress.stateOperators]
+    assert sum(updated) == 3  # hours of a vessel
+
+
 def test_live_table_stays_small_and_repeats_a_version(spark, tmp_path):
     schema = spark.createDataFrame([], "k long, v long, at timestamp").schema
     table = LiveTable(spark, f"{tmp_path}/t", schema, F.col("k") % 2)
