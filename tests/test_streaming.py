@@ -200,3 +200,21 @@ def test_latest_versions_are_read_without_shuffling_rows(spark):
     assert sorted((str(r["k"]), r["value"]) for r in latest.collect()) == [("1", "new"), ("2", "kept"), ("None", "new")]
     plan = latest._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan and "rightHint=(strategy=broadcast)" in plan
+
+
+def test_replaced_scores_are_found_without_reading_all_rows(spark):
+    work = tempfile.mkdtemp(prefix="fairway-stream-")
+    _replicas(spark, work)
+    for names in (["ais_1.csv"], sorted(FILES)):
+        _write(f"{work}/feed", names)
+        jobs.similarity_stream(feed_file_stream(spark, f"{work}/feed"), f"{work}/replicas", f"{work}/s", f"{work}/ck", available_now=True)
+
+    def latest():
+        scores = jobs.read_scores(spark, f"{work}/s", "lockstep")
+        keys = [(r["window_start"].hour, r["mmsi"], r["cell"], r["route_name"]) for r in scores.collect()]
+        assert len(set(keys)) == len(keys) == 4 * 3
+        return jobs.read_scores(spark, f"{work}/s", "lockstep")._jdf.queryExecution().executedPlan().toString()
+
+    assert latest().count(f"{work}/s]") == 1
+    os.remove(f"{work}/s-groups/batch_id=0/_SUCCESS")  # as if the first batch's groups had not been listed
+    assert latest().count(f"{work}/s]") == 2
