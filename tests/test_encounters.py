@@ -7,8 +7,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from fairway.operators.encounters import contacts
+from fairway.operators.encounters import _later_neighbours, contacts
 from fairway.plans import encounter_jobs
 from tests.conftest import assert_same_as_sql, data_dir
 
@@ -26,6 +27,30 @@ def test_contacts_equal_all_pairs(spark, lot):
     assert sorted(tuple(r)[:4] for r in found) == sorted(expected) and len(expected) > 1000
 
 
+def test_crowded_and_empty_waters_meet(spark):
+    # made-up reports: a crowd at 0, 0, vessels across its edges, and some without a position or an id
+    draw = random.Random(1)
+    near = lambda spread: round(draw.uniform(-spread, spread), 5)
+    rows = {(n, START + dt.timedelta(seconds=draw.randrange(600)), near(0.01), near(0.01)) for n in range(60)}
+    rows |= {(100 + n, START + dt.timedelta(seconds=draw.randrange(-3000, 3000)), near(0.2), near(0.2)) for n in range(1500)}
+    odd = [(1, START, None, 0.0), (None, START, 0.0, 0.0), (2, None, 0.0, 0.0)]
+    found = contacts(spark.createDataFrame([*rows, *odd], "mmsi long, date_time_utc timestamp, lon double, lat double"), lot=20).collect()
+    expected = [(a[0], b[0], a[1], b[1]) for a in rows for b in rows if a[0] < b[0] and abs((a[1] - b[1]).total_seconds()) <= 300
+                and math.sqrt((a[2] - b[2]) * (a[2] - b[2]) + (a[3] - b[3]) * (a[3] - b[3])) <= 0.01]
+    assert sorted(tuple(r)[:4] for r in found) == sorted(expected) and len(expected) > 500
+
+
+def test_few_reports_leave_their_block(spark):
+    draw = random.Random(2)
+    rows = [(n, START + dt.timedelta(seconds=draw.randrange(10**6)), draw.uniform(-50, 50), draw.uniform(-50, 50)) for n in range(2000)]
+    points = spark.createDataFrame([(dict(zip(("mmsi", "at", "lon", "lat"), (r[0], int(r[1].timestamp()) * 10**6, *r[2:]), strict=True)),) for r in rows],
+                                   "p struct<mmsi: long, at: long, lon: double, lat: double>")
+    places = {"x": F.col("p.lon") / 0.02, "y": F.col("p.lat") / 0.02, "t": F.col("p.at") / 602_000_000}
+    none = spark.createDataFrame([], "block_x long, block_y long, block_t long, crowded boolean")
+    # a search bin by bin looks into 4.5 places a report
+    assert 2000 <= _later_neighbours(points, places, none).count() < 2 * 2000
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_encounters_match_sql(spark, scale):
     folder = data_dir(scale)
